@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+
+The SQL runs over the landed inputs registered as views (``order_rows``,
+``customer_rows``, ``product_rows``...).
+"""
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -70,3 +71,34 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (once per SparkContext).
+
+    Jobs that run Python on the executors (workbook decoding, stateful stream
+    operators) call this; it zips the installed package into the shared folder
+    and adds it with ``addPyFile``, which is how Spark ships Python code.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_salesmart_shipped", False):
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = scratch_dir(spark, "pyfiles")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="salesmart-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "salesmart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        root = os.path.dirname(package_dir)
+        for base, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    sc._salesmart_shipped = True
