@@ -41,14 +41,19 @@ def read_json_files(
     root: str | None = None,
     file_column: str | None = "source_file",
 ) -> DataFrame:
-    """Read JSON files with a declared schema (no inference pass).
+    """Read JSON files, or every JSON file under a folder at any depth, with a declared schema (no inference pass).
 
     JSON Lines is the default, which Spark splits across tasks; set
     ``multi_line`` for files that hold one document (an array of records),
     which is read one task per file. When ``file_column`` is given and the
     schema lacks it, each row gets the path of its file, relative to ``root``.
     """
-    reader = spark.read.schema(schema).option("multiLine", multi_line).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.schema(schema)
+        .option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
+    )
     df = reader.json(path)
     if file_column and file_column not in schema.fieldNames():
         df = df.withColumn(file_column, relative_path(F.col("_metadata.file_path"), root))
