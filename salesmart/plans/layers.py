@@ -23,9 +23,9 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema, root: str | No
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "json":
-        body = schemas.ORDER_ROWS if schema is None else schema
-        declared = type(body)([f for f in body.fields if f.name != "source_file"])
-        return read_json_files(spark, path, declared, root=root)
+        declared = type(schema)([f for f in schema.fields if f.name != "source_file"])
+        rows = read_json_files(spark, path, declared, root=root or path)
+        return rows.select(*schema.fieldNames())
     if fmt == "csv":
         return read_csv_file(spark, path, schema)
     raise ValueError(f"unsupported source format {fmt!r}")

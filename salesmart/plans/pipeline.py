@@ -26,6 +26,15 @@ def row_counts(store: TableStore, names: list[tuple[str, str]]) -> DataFrame:
     return out
 
 
+def land(spark: SparkSession, config: PipelineConfig, table: str) -> DataFrame:
+    """Land one bronze table (``bronze_orders``, ``bronze_products`` or ``bronze_customers``) from its
+    configured source and return the stored table; a changed schema is rejected."""
+    config = config.with_run_time()
+    layers = Layers(spark, config)
+    store = TableStore(spark, config.warehouse)
+    return store.overwrite(getattr(config.tables, table), getattr(layers, table))
+
+
 def run_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     """Land orders, products and customers; reject a run whose columns differ from the stored tables."""
     config = config.with_run_time()

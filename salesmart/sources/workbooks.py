@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import dates
 from salesmart.functions.text import sanitize_header_col
 from salesmart.session import ship_package
+from salesmart.sources.files import relative_path
 from salesmart.sources.schemas import SHEET_CELLS
 
 # Customer workbook columns, by position (column 1 is A).
@@ -208,12 +209,13 @@ def _decode_partition(batches):
         yield pd.DataFrame(rows, columns=columns)
 
 
-def read_xlsx_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+def read_xlsx_cells(spark: SparkSession, path: str, glob: str = "*.xlsx", root: str | None = None) -> DataFrame:
     """Decode every workbook under ``path`` to cells (the ``sheet_cells`` layout), on the executors.
 
     Cells carry their stored type: ``s`` shared text, ``inlineStr``, ``str``
     formula text, ``n`` number, ``b`` boolean, ``e`` error, ``d`` ISO date.
-    Formula cells contribute their cached values.
+    Formula cells contribute their cached values. ``workbook_path`` is made
+    relative to ``root`` when given.
     """
     ship_package(spark)
     files = (
@@ -223,4 +225,7 @@ def read_xlsx_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Dat
         .load(path)
         .select("path", "content")
     )
-    return files.mapInPandas(_decode_partition, SHEET_CELLS)
+    cells = files.mapInPandas(_decode_partition, SHEET_CELLS)
+    if root:
+        cells = cells.withColumn("workbook_path", relative_path(F.col("workbook_path"), root))
+    return cells
