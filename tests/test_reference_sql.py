@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from salesmart import jobs
+from salesmart import jobs, steps
 from salesmart.plans import reference_sql
 
 INPUTS = ["order_rows", "order_feed", "customer_rows", "product_rows", "sheet_cells"]
@@ -37,12 +37,12 @@ def compare(spark, folder, name):
     con = duck(folder)
     expected = con.execute(reference_sql.load(name)).fetchall()
     columns = [d[0] for d in con.description]
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(steps, name)
     got = [tuple(r) for r in job(spark, folder).select(*columns).collect()]
     assert normalise(got) == normalise(expected)
 
 
-JOBS_WITH_SQL = sorted(n for n in reference_sql.all_queries() if hasattr(jobs, n))
+JOBS_WITH_SQL = sorted(n for n in reference_sql.all_queries() if hasattr(jobs, n) or hasattr(steps, n))
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
