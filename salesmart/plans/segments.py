@@ -42,15 +42,22 @@ def rfm_segments(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     (k-means|| initialisation) trains on the executors. Segment ids are
     renumbered by mean monetary value, 0 being the most valuable.
     """
-    features = rfm_features(fact).cache()
+    features = rfm_features(fact).checkpoint()
     assembled = VectorAssembler(inputCols=["recency_days", "frequency", "monetary"], outputCol="raw").transform(
         features.withColumn("frequency", F.col("frequency").cast("double")).withColumn(
             "recency_days", F.col("recency_days").cast("double")
         )
     )
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
+    scaled = (
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+        .fit(assembled)
+        .transform(assembled)
+        .select("customer_id", "features")
+        .cache()
+    )
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    clustered = model.transform(scaled).select("customer_id", "cluster")
+    clustered = model.transform(scaled).select("customer_id", "cluster").checkpoint()
+    scaled.unpersist()
     ranks = (
         clustered.join(features, "customer_id")
         .groupBy("cluster")
