@@ -258,7 +258,7 @@ def loss_making_products(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     layers = _fact(spark, landing_dir, "orphans")
-    return analytics.orphan_orders(layers.gold_orders, layers.silver_customers, layers.silver_products)
+    return analytics.orphan_orders(layers.silver_orders, layers.silver_customers, layers.silver_products)
 
 
 def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:

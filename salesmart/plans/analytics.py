@@ -211,12 +211,16 @@ def loss_making_products(fact: DataFrame) -> DataFrame:
     )
 
 
-def orphan_orders(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows whose customer or product id is NULL or absent from its dimension."""
-    known_c = customers.select("customer_id", F.lit(True).alias("_known_c")).where(F.col("customer_id").isNotNull())
-    known_p = products.select("product_id", F.lit(True).alias("_known_p")).where(F.col("product_id").isNotNull())
+def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders whose customer or product id is NULL or absent from its dimension.
+
+    ``orders`` is the silver (or gold) order table; a known customer with a
+    NULL name is not missing, so presence is a key match, not a NULL attribute.
+    """
+    known_c = customers.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(True).alias("_known_c"))
+    known_p = products.where(F.col("product_id").isNotNull()).select("product_id", F.lit(True).alias("_known_p"))
     flagged = (
-        fact.select("order_id", "customer_id", "product_id", order_year(fact).alias("year"))
+        orders.select("order_id", "customer_id", "product_id", order_year(orders).alias("year"))
         .join(known_c, "customer_id", "left")
         .join(known_p, "product_id", "left")
         .select(
@@ -232,27 +236,28 @@ def orphan_orders(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def customer_cohort_retention(fact: DataFrame) -> DataFrame:
-    """Customers grouped by first order year, and how many of each cohort order in each later year."""
+    """Customers grouped by first order year, and how many of each cohort order in each later year.
+
+    One pass over the fact: the active (customer, year) pairs are deduplicated
+    with a map-side partial aggregation (so a hot customer is reduced before
+    any shuffle), the cohort year is a window over each customer's few years,
+    and cohort sizes are a window over the small (cohort, year) table (a
+    customer is active in its own cohort year exactly once).
+    """
     active = (
         fact.where(F.col("customer_id").isNotNull() & order_year(fact).isNotNull())
         .select("customer_id", order_year(fact).alias("order_year"))
         .distinct()
     )
-    cohort = active.groupBy("customer_id").agg(F.min("order_year").alias("cohort_year"))
-    sizes = cohort.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return (
-        active.join(cohort, "customer_id")
-        .groupBy("cohort_year", "order_year")
-        .agg(F.count(F.lit(1)).alias("active_customers"))
-        .join(sizes, "cohort_year")
-        .select(
-            "cohort_year",
-            "order_year",
-            "cohort_size",
-            "active_customers",
-            (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
-        )
-    )
+    cohorts = active.withColumn("cohort_year", F.min("order_year").over(Window.partitionBy("customer_id")))
+    cells = cohorts.groupBy("cohort_year", "order_year").agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.sum(F.when(F.col("order_year") == F.col("cohort_year"), F.col("active_customers")))
+    return cells.select(
+        "cohort_year",
+        "order_year",
+        size.over(Window.partitionBy("cohort_year")).alias("cohort_size"),
+        "active_customers",
+    ).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
 
 
 def repeat_customer_rate(fact: DataFrame) -> DataFrame:
@@ -292,14 +297,21 @@ def product_pair_affinity(order_rows: DataFrame) -> DataFrame:
     """Co-purchase counts and lift for every product pair sharing an order.
 
     Baskets are distinct (order, product) pairs, so copies and re-sends change
-    nothing. Pairs come from an equi-join of baskets with themselves on the
-    order id (``a < b``), so each basket yields only its own pairs; adaptive
-    execution splits a hot order's join partition. N and the per-product
-    basket counts are aggregates joined back by key.
+    nothing; the dedup is combined map-side before its shuffle, and the
+    baskets are checkpointed once because four branches read them. Pairs come
+    from a self-join on the order id (``a < b``), so each basket yields only its
+    own pairs; adaptive execution splits a hot order's join partition. Basket
+    counts per product are an aggregate joined back by key, and the number of
+    orders is one scalar.
     """
-    baskets = order_rows.where(F.col("order_id").isNotNull()).select("order_id", "product_id").distinct()
+    baskets = (
+        order_rows.where(F.col("order_id").isNotNull())
+        .select("order_id", "product_id")
+        .distinct()
+        .checkpoint()
+    )
+    total = baskets.select(F.count_distinct("order_id")).first()[0]
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.select(F.count_distinct("order_id").alias("total_orders"))
     a = baskets.select("order_id", F.col("product_id").alias("product_a"))
     b = baskets.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
@@ -310,17 +322,13 @@ def product_pair_affinity(order_rows: DataFrame) -> DataFrame:
     )
     na = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))
     nb = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b"))
-    with_counts = pairs.join(na, "product_a").join(nb, "product_b")
-    # One-row total attached by a constant key (a broadcast hash join of one row).
-    keyed_total = total.withColumn("_k", F.lit(1))
-    joined = with_counts.withColumn("_k", F.lit(1)).join(F.broadcast(keyed_total), "_k")
-    return joined.select(
+    return pairs.join(na, "product_a").join(nb, "product_b").select(
         "product_a",
         "product_b",
         "orders",
         "orders_a",
         "orders_b",
-        (F.col("orders") * F.col("total_orders") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+        (F.col("orders") * F.lit(total) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
     )
 
 
@@ -329,9 +337,15 @@ def profit_outliers_by_category(fact: DataFrame, threshold: float = 5.0) -> Data
 
     Medians are exact (``median`` interpolates the two middle values of an
     even count); Spark keeps one count per distinct value per group, so memory
-    follows the number of distinct cent amounts, not rows.
+    follows the number of distinct cent amounts, not rows. The three narrow
+    columns used are checkpointed once, since both medians and the scoring
+    read them.
     """
-    rows = fact.where(F.col("profit").isNotNull() & ~F.isnan("profit")).select("order_id", "category", "profit")
+    rows = (
+        fact.where(F.col("profit").isNotNull() & ~F.isnan("profit"))
+        .select("order_id", "category", "profit")
+        .checkpoint()
+    )
     medians = rows.groupBy("category").agg(F.median("profit").alias("median_profit")).withColumnRenamed("category", "_mc")
     dev = (
         rows.join(medians, F.col("category").eqNullSafe(F.col("_mc")))
@@ -374,13 +388,13 @@ def approx_top_products(order_rows: DataFrame, support: float = 0.01) -> DataFra
 
     Counting per product is a map-side-combined aggregation whose shuffle
     carries one row per product per input partition, so the counts are exact
-    at the cost of a sketch. The total is a one-row aggregate joined back.
+    at the cost of a sketch. The total is a window over those per-product
+    counts, not a second scan.
     """
     counts = order_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_est"))
-    total = order_rows.select(F.count(F.lit(1)).alias("_n"), F.lit(1).alias("_k"))
+    total = F.sum("lines_est").over(Window.partitionBy())
     return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
+        counts.withColumn("_n", total)
         .where(F.col("lines_est") >= F.col("_n") * support)
         .select("product_id", "lines_est")
     )

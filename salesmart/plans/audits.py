@@ -103,9 +103,10 @@ def split_quarantine(order_rows: DataFrame, customer_rows: DataFrame, product_ro
     """(tagged rows, clean rows, quarantined rows with ``reasons``).
 
     Rows failing a blocking rule are quarantined; unknown customers and
-    products only warn. Clean rows keep all landed columns.
+    products only warn. Clean rows keep all landed columns. The tagged rows
+    are checkpointed once, since three outputs read them.
     """
-    tagged = tag_order_rules(order_rows, customer_rows, product_rows)
+    tagged = tag_order_rules(order_rows, customer_rows, product_rows).checkpoint()
     blocking = F.filter("failed", lambda r: ~r.isin(*WARNING_RULES))
     tagged = tagged.withColumn("_blocking", blocking)
     bad = F.size("_blocking") > 0
@@ -214,12 +215,18 @@ def late_landing_report(order_rows: DataFrame, late_days: int = 7) -> DataFrame:
 
 
 def lost_order_lines(bronze_orders: DataFrame) -> DataFrame:
-    """Per order year: orders, distinct lines, and the lines that order-level dedup drops."""
+    """Per order year: orders, distinct lines, and the lines that order-level dedup drops.
+
+    Both branches reduce before they shuffle: the survivor through the
+    partial per-partition top-1 of :func:`keep_first`, the line count through
+    a map-side distinct of (order, line), so a hot order never lands whole in
+    one task.
+    """
     keyed = bronze_orders.where(F.col("order_id").isNotNull())
     survivors = keep_first(keyed, ["order_id"], silver.order_survivor()).select(
         "order_id", dates.dmy_year("order_date").alias("order_year")
     )
-    lines = keyed.groupBy("order_id").agg(F.count_distinct("line_no").alias("_lines"))
+    lines = keyed.select("order_id", "line_no").distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
     return (
         lines.join(survivors, "order_id")
         .groupBy("order_year")

@@ -43,6 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     each result is checkpointed to the shared folder so lineage stays short.
     A round that changes no label ends the loop (one count per round).
     """
+    edges = edges.checkpoint()
     labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         key_min = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))

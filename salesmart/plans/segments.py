@@ -11,7 +11,11 @@ from salesmart.functions import money
 
 
 def rfm_features(fact: DataFrame) -> DataFrame:
-    """Per customer: days since the last order (relative to the latest order date), orders and profit."""
+    """Per customer: days since the last order (relative to the latest order date), orders and profit.
+
+    The per-customer aggregate is checkpointed; the latest order date is one
+    scalar taken from it.
+    """
     per_customer = (
         fact.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -21,17 +25,14 @@ def rfm_features(fact: DataFrame) -> DataFrame:
             F.coalesce(money.total_cents("profit"), F.lit(0.0)).alias("monetary"),
         )
         .where(F.col("last_order_date").isNotNull())
+        .checkpoint()
     )
-    latest = fact.agg(F.max("order_date_clean").alias("_latest"), F.lit(1).alias("_k"))
-    return (
-        per_customer.withColumn("_k", F.lit(1))
-        .join(F.broadcast(latest), "_k")
-        .select(
-            "customer_id",
-            F.datediff("_latest", "last_order_date").alias("recency_days"),
-            "frequency",
-            "monetary",
-        )
+    latest = per_customer.agg(F.max("last_order_date")).first()[0]
+    return per_customer.select(
+        "customer_id",
+        F.datediff(F.lit(latest), "last_order_date").alias("recency_days"),
+        "frequency",
+        "monetary",
     )
 
 
@@ -42,7 +43,7 @@ def rfm_segments(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     (k-means|| initialisation) trains on the executors. Segment ids are
     renumbered by mean monetary value, 0 being the most valuable.
     """
-    features = rfm_features(fact).checkpoint()
+    features = rfm_features(fact)
     assembled = VectorAssembler(inputCols=["recency_days", "frequency", "monetary"], outputCol="raw").transform(
         features.withColumn("frequency", F.col("frequency").cast("double")).withColumn(
             "recency_days", F.col("recency_days").cast("double")
