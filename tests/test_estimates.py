@@ -60,3 +60,36 @@ def test_rfm_segments_cover_customers(spark, sf001):
 def test_no_python_in_report_plans(spark, sf001):
     plan = jobs.top_customers_by_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_cross_joins_or_nested_loops(spark, sf001):
+    for job in [
+        jobs.product_pair_affinity, jobs.approx_top_products, jobs.customer_cohort_retention,
+        jobs.orphan_orders, jobs.profit_outliers_by_category, jobs.validate_order_rules, jobs.lost_order_lines,
+    ]:
+        plan = _plan(job(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_dedup_reduces_before_its_shuffle(spark, sf001):
+    from salesmart.plans.layers import Layers
+    from salesmart.config import landing_config
+
+    layers = Layers(spark, landing_config(sf001, "unused"))
+    plan = _plan(layers.silver_orders)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
+    from salesmart.plans import reports
+    from salesmart.plans.layers import Layers
+    from salesmart.config import landing_config
+
+    plan = _plan(reports.profit_by_year(Layers(spark, landing_config(sf001, "unused")).gold_orders))
+    order_scan = [line for line in plan.split("\n") if "order_rows.parquet" in line][0]
+    assert "order_note" not in order_scan and "ship_mode" not in order_scan
