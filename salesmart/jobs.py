@@ -383,6 +383,12 @@ def lost_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.lost_order_lines(read_landed(spark, landing_dir, "order_rows"))
 
 
+def line_profit_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Profit per year at line grain against the order-level silver, and the difference."""
+    layers = _fact(spark, landing_dir, "line_profit")
+    return audits.line_profit_by_year(layers.order_rows, layers.silver_orders)
+
+
 def layer_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Row counts and profit totals of every layer and report, read back from the stored tables."""
     config = landing_config(landing_dir, scratch_dir(spark, "reconcile")).with_run_time()

@@ -9,6 +9,7 @@ from salesmart.functions import dates, money, text
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.quality import ColumnContract, cast_columns, tag_rules, validate_schema
 from salesmart.plans import silver
+from salesmart.plans.history import base_order_lines
 
 # Declared contract of landed order lines.
 ORDER_CONTRACT = [
@@ -242,3 +243,36 @@ def layer_reconciliation(metrics: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def line_profit_by_year(order_rows: DataFrame, silver_orders: DataFrame) -> DataFrame:
+    """Per order year: profit at line grain next to the profit the order-level silver keeps.
+
+    Each (order, line) counts once in its latest landed version (re-sends win),
+    with the year of its own order date; the order side sums silver orders by
+    their year. ``dropped_profit`` is what order-level deduplication leaves out.
+    Both sides are exact cent totals; a year missing on one side counts as 0.
+    """
+    line_side = (
+        base_order_lines(order_rows)
+        .groupBy(dates.dmy_year("order_date").alias("order_year"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(money.to_cents(money.round_cents("profit"))).alias("_line_cents"),
+        )
+    )
+    order_side = (
+        silver_orders.where(F.col("order_id").isNotNull())
+        .groupBy(F.col("year").alias("_year"))
+        .agg(F.sum(money.to_cents("profit")).alias("_order_cents"))
+    )
+    joined = line_side.join(order_side, line_side["order_year"].eqNullSafe(order_side["_year"]), "full_outer")
+    line_cents = F.coalesce(F.col("_line_cents"), F.lit(0))
+    order_cents = F.coalesce(F.col("_order_cents"), F.lit(0))
+    return joined.select(
+        F.coalesce(F.col("order_year"), F.col("_year")).alias("order_year"),
+        F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
+        (line_cents / 100.0).alias("line_profit"),
+        (order_cents / 100.0).alias("order_profit"),
+        ((line_cents - order_cents) / 100.0).alias("dropped_profit"),
+    )
