@@ -35,7 +35,7 @@ def test_layer_values_match_reference(spark, sf001, job, relation):
     assert normalise([tuple(r) for r in got]) == normalise(expected)
 
 
-def test_layer_columns_in_contract_order(spark, sf001):
+def test_layer_columns_in_declared_order(spark, sf001):
     gold = jobs.gold_orders(spark, sf001)
     assert gold.columns[:4] == ["product_id", "customer_id", "row_id", "order_id"]
     assert gold.columns[-5:] == ["processing_timestamp", "customer_name", "country", "category", "sub_category"]
