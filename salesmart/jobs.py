@@ -33,9 +33,9 @@ def open_run(spark: SparkSession, landing_dir: str, purpose: str, profile: str =
     return Layers(spark, config), TableStore(spark, warehouse)
 
 
-def _stored(store: TableStore, name: str, df: DataFrame, partition_by=None, sort=None) -> DataFrame:
-    out = store.replace(name, df, partition_by)
-    return out.orderBy(*sort) if sort else out
+def _stored(store: TableStore, name: str, df: DataFrame, sort: list) -> DataFrame:
+    """Store a report and return it read back in its report order."""
+    return store.replace(name, df).orderBy(*sort)
 
 
 # ---------------------------------------------------------------- gold
@@ -56,8 +56,7 @@ def gold_orders_nb(spark: SparkSession, landing_dir: str) -> DataFrame:
 def gold_profit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build and store the profit aggregate, partitioned by order year."""
     layers, store = open_run(spark, landing_dir, "gold_profit")
-    out = store.replace("gold_profit", layers.gold_profit, partition_by=["order_year"])
-    return out
+    return store.replace("gold_profit", layers.gold_profit, partition_by=["order_year"])
 
 
 # ---------------------------------------------------------------- reports
@@ -438,8 +437,7 @@ def gold_profit_refresh_years(spark: SparkSession, landing_dir: str) -> DataFram
     store = TableStore(spark, warehouse)
     full = Layers(spark, landing_config(landing_dir, warehouse).with_run_time())
     cutoff = refresh.median_landing_time(full.order_rows)
-    before = Layers(spark, full.config)
-    before.__dict__["order_rows"] = full.order_rows.where(F.col("file_modified_at") < F.lit(cutoff))
+    before = Layers(spark, full.config, order_rows=full.order_rows.where(F.col("file_modified_at") < F.lit(cutoff)))
     store.replace("gold_profit", before.gold_profit, partition_by=["order_year"])
     return refresh.refresh_gold_profit(store, "gold_profit", before.gold_orders, full.gold_orders, full.order_rows, cutoff)
 

@@ -34,11 +34,23 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema, root: str | No
 class Layers:
     """Lazily built layers of one run (one run time, one profile)."""
 
-    def __init__(self, spark: SparkSession, config: PipelineConfig):
+    def __init__(
+        self,
+        spark: SparkSession,
+        config: PipelineConfig,
+        order_rows: DataFrame | None = None,
+        product_rows: DataFrame | None = None,
+        customer_rows: DataFrame | None = None,
+    ):
+        """``order_rows``, ``product_rows`` and ``customer_rows`` replace the configured sources when given
+        (for example, the orders landed before some time)."""
         self.spark = spark
         self.config = config
         self.profile = config.profile
         self.run_time: datetime | None = config.run_time
+        for name, given in (("order_rows", order_rows), ("product_rows", product_rows), ("customer_rows", customer_rows)):
+            if given is not None:
+                self.__dict__[name] = given
 
     @cached_property
     def order_rows(self) -> DataFrame:
