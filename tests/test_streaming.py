@@ -27,3 +27,51 @@ def test_dedup_keeps_first_delivery(spark, sf001):
     feed = read_landed(spark, sf001, "order_feed")
     assert kept.count() == feed.select("partition_no", "offset_no").distinct().count()
     assert kept.groupBy("partition_no", "offset_no").count().where("count > 1").count() == 0
+
+
+def split_feed(spark, sf001, parts=4):
+    """The feed written as several files in arrival order, so a stream sees several micro-batches."""
+    from pyspark.sql import functions as F
+
+    folder = scratch_dir(spark, "feed-parts")
+    feed = read_landed(spark, sf001, "order_feed")
+    bounds = feed.approxQuantile("delivery_id", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None] + bounds + [None]
+    for i in range(parts):
+        part = feed
+        if edges[i] is not None:
+            part = part.where(F.col("delivery_id") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("delivery_id") <= edges[i + 1])
+        part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part={i}")
+    return folder
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streams_in_several_batches_match_one_pass(spark, sf001):
+    folder = split_feed(spark, sf001)
+
+    def stream():
+        return streams.read_feed_stream(spark, folder, "*.parquet", files_per_batch=1)
+
+    store = TableStore(spark, scratch_dir(spark, "multi-batch"))
+    ckpt = f"{store.root}/_ckpt"
+    streams.write_keyed_updates(streams.hourly_profit(stream()), store, "hourly", ["window_start"], f"{ckpt}/h")
+    assert same_rows(store.read("hourly"), jobs.stream_profit_hourly(spark, sf001))
+
+    streams.write_sessions(streams.customer_sessions(stream()), store, "sessions", f"{ckpt}/s")
+    assert same_rows(store.read("sessions"), jobs.stream_customer_sessions(spark, sf001))
+
+    kept = f"{store.root}/kept"
+    streams.write_append(streams.dedup_deliveries(stream()), kept, f"{ckpt}/d")
+    assert same_rows(spark.read.parquet(kept), jobs.stream_dedup_order_feed(spark, sf001))
+
+    rows = read_landed(spark, sf001, "order_rows")
+    from salesmart.plans import history
+
+    streams.apply_feed_stream(stream(), store, "lines", lambda: history.base_order_lines(rows), f"{ckpt}/u")
+    merged = history.visible_order_lines(store.read("lines"))
+    assert same_rows(merged, jobs.upsert_order_lines_from_feed(spark, sf001))
