@@ -93,3 +93,21 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(reports.profit_by_year(Layers(spark, landing_config(sf001, "unused")).gold_orders))
     order_scan = [line for line in plan.split("\n") if "order_rows.parquet" in line][0]
     assert "order_note" not in order_scan and "ship_mode" not in order_scan
+
+
+def test_sample_year_shares_follow_the_fact(spark, sf001):
+    from salesmart.plans import analytics
+    from salesmart.plans.layers import Layers
+    from salesmart.config import landing_config
+
+    fact = Layers(spark, landing_config(sf001, "unused")).gold_orders.checkpoint()
+    total = fact.count()
+    population = {r.year: r["count"] / total for r in fact.groupBy("year").count().collect()}
+    shares: dict = {}
+    seeds = range(12)
+    for seed in seeds:
+        sample = analytics.sample_orders(fact, 1000, seed)
+        for r in sample.groupBy("year").count().collect():
+            shares[r.year] = shares.get(r.year, 0) + r["count"] / 1000 / len(seeds)
+    for year, share in population.items():
+        assert abs(shares.get(year, 0) - share) < 0.02, year
