@@ -504,19 +504,19 @@ def stream_dedup_order_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_profit_hourly(spark: SparkSession, landing_dir: str) -> DataFrame:
     store, stream, ckpt = _stream_run(spark, landing_dir, "feed_hourly")
     streams.write_keyed_updates(streams.hourly_profit(stream), store, "feed_profit_hourly", ["window_start"], ckpt)
-    return store.read("feed_profit_hourly")
+    return streams.read_keyed_updates(store, "feed_profit_hourly", ["window_start"])
 
 
 def stream_customer_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
     store, stream, ckpt = _stream_run(spark, landing_dir, "feed_sessions")
     streams.write_sessions(streams.customer_sessions(stream), store, "feed_customer_sessions", ckpt)
-    return store.read("feed_customer_sessions")
+    return streams.read_sessions(store, "feed_customer_sessions")
 
 
 def stream_feed_lateness(spark: SparkSession, landing_dir: str) -> DataFrame:
     store, stream, ckpt = _stream_run(spark, landing_dir, "feed_lateness")
     streams.write_keyed_updates(streams.feed_lateness(stream), store, "feed_lateness", ["arrival_date"], ckpt)
-    return store.read("feed_lateness")
+    return streams.read_keyed_updates(store, "feed_lateness", ["arrival_date"])
 
 
 def stream_category_running_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -531,5 +531,4 @@ def stream_category_running_totals(spark: SparkSession, landing_dir: str) -> Dat
 def stream_upsert_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     store, stream, ckpt = _stream_run(spark, landing_dir, "feed_upserts")
     rows = read_landed(spark, landing_dir, "order_rows")
-    streams.apply_feed_stream(stream, store, "order_lines", lambda: history.base_order_lines(rows), ckpt)
-    return history.visible_order_lines(store.read("order_lines"))
+    return streams.apply_feed_stream(stream, store, "order_lines", lambda: history.base_order_lines(rows), ckpt)

@@ -60,10 +60,11 @@ def test_streams_in_several_batches_match_one_pass(spark, sf001):
     store = TableStore(spark, scratch_dir(spark, "multi-batch"))
     ckpt = f"{store.root}/_ckpt"
     streams.write_keyed_updates(streams.hourly_profit(stream()), store, "hourly", ["window_start"], f"{ckpt}/h")
-    assert same_rows(store.read("hourly"), jobs.stream_profit_hourly(spark, sf001))
+    hourly = streams.read_keyed_updates(store, "hourly", ["window_start"])
+    assert same_rows(hourly, jobs.stream_profit_hourly(spark, sf001))
 
     streams.write_sessions(streams.customer_sessions(stream()), store, "sessions", f"{ckpt}/s")
-    assert same_rows(store.read("sessions"), jobs.stream_customer_sessions(spark, sf001))
+    assert same_rows(streams.read_sessions(store, "sessions"), jobs.stream_customer_sessions(spark, sf001))
 
     kept = f"{store.root}/kept"
     streams.write_append(streams.dedup_deliveries(stream()), kept, f"{ckpt}/d")
@@ -72,6 +73,7 @@ def test_streams_in_several_batches_match_one_pass(spark, sf001):
     rows = read_landed(spark, sf001, "order_rows")
     from salesmart.plans import history
 
-    streams.apply_feed_stream(stream(), store, "lines", lambda: history.base_order_lines(rows), f"{ckpt}/u")
-    merged = history.visible_order_lines(store.read("lines"))
+    merged = streams.apply_feed_stream(stream(), store, "lines", lambda: history.base_order_lines(rows), f"{ckpt}/u")
     assert same_rows(merged, jobs.upsert_order_lines_from_feed(spark, sf001))
+    again = streams.apply_feed_stream(stream(), store, "lines", lambda: history.base_order_lines(rows), f"{ckpt}/u")
+    assert same_rows(again, merged)
