@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import dates, money, text
+from salesmart.operators.quantiles import exact_medians
 from salesmart.plans.gold import order_year
 
 
@@ -335,9 +336,8 @@ def product_pair_affinity(order_rows: DataFrame) -> DataFrame:
 def profit_outliers_by_category(fact: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Orders far from their category's median profit by the median-absolute-deviation rule.
 
-    Medians are exact (``median`` interpolates the two middle values of an
-    even count); Spark keeps one count per distinct value per group, so memory
-    follows the number of distinct cent amounts, not rows. The three narrow
+    Medians are exact and distributed (:func:`exact_medians`): no category is
+    gathered into one task, however many rows it holds. The three narrow
     columns used are checkpointed once, since both medians and the scoring
     read them.
     """
@@ -346,13 +346,16 @@ def profit_outliers_by_category(fact: DataFrame, threshold: float = 5.0) -> Data
         .select("order_id", "category", "profit")
         .checkpoint()
     )
-    medians = rows.groupBy("category").agg(F.median("profit").alias("median_profit")).withColumnRenamed("category", "_mc")
+    medians = exact_medians(rows, "category", "profit").select(
+        F.col("category").alias("_mc"), F.col("median").alias("median_profit")
+    )
     dev = (
         rows.join(medians, F.col("category").eqNullSafe(F.col("_mc")))
         .drop("_mc")
         .withColumn("_dev", F.abs(F.col("profit") - F.col("median_profit")))
+        .checkpoint()
     )
-    mads = dev.groupBy("category").agg(F.median("_dev").alias("mad")).withColumnRenamed("category", "_dc")
+    mads = exact_medians(dev, "category", "_dev").select(F.col("category").alias("_dc"), F.col("median").alias("mad"))
     scored = dev.join(mads, F.col("category").eqNullSafe(F.col("_dc"))).drop("_dc")
     return scored.where((F.col("mad") > 0) & (F.col("_dev") > threshold * F.col("mad"))).select(
         "order_id", "category", "profit", "median_profit", "mad", (F.col("_dev") / F.col("mad")).alias("score")

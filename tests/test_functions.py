@@ -120,3 +120,29 @@ def test_serial_to_timestamp(spark):
 def test_utc_date_ignores_session_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert df.select(dates.utc_date("t")).first()[0] == dt.date(2024, 1, 1)
+
+
+def test_exact_medians_match_brute_force(spark):
+    import random
+    import statistics
+
+    from salesmart.operators.quantiles import exact_medians
+
+    rng = random.Random(5)
+    # Made-up groups: an odd count, an even count, a single value, many repeats, a NULL group and NaN/NULL values.
+    rows = [("a", float(v)) for v in [5, 1, 3]]
+    rows += [("b", float(v)) for v in [4, 1, 3, 2]]
+    rows += [("c", 7.25)]
+    rows += [("d", float(rng.choice([1, 2, 2, 3, 9]))) for _ in range(301)]
+    rows += [(None, float(v)) for v in [10, 20]]
+    rows += [("e", None), ("e", float("nan")), ("e", 1.5)]
+    rows += [("f", rng.uniform(-100, 100)) for _ in range(1000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_medians(df, "g", "v", partitions=7).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        values = [v for k, v in rows if k == g and v is not None and v == v]
+        expected[g] = statistics.median(values)
+    assert set(got) == set(expected)
+    for g, m in expected.items():
+        assert abs(got[g] - m) < 1e-9, g
