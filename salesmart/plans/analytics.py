@@ -391,16 +391,12 @@ def approx_top_products(order_rows: DataFrame, support: float = 0.01) -> DataFra
 
     Counting per product is a map-side-combined aggregation whose shuffle
     carries one row per product per input partition, so the counts are exact
-    at the cost of a sketch. The total is a window over those per-product
-    counts, not a second scan.
+    at the cost of a sketch. The counts are checkpointed and the total is one
+    scalar summed from them (partially per partition), not a second scan.
     """
-    counts = order_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_est"))
-    total = F.sum("lines_est").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("lines_est") >= F.col("_n") * support)
-        .select("product_id", "lines_est")
-    )
+    counts = order_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_est")).checkpoint()
+    total = counts.agg(F.sum("lines_est")).first()[0] or 0
+    return counts.where(F.col("lines_est") >= F.lit(total * support)).select("product_id", "lines_est")
 
 
 def sample_orders(fact: DataFrame, size: int = 1000, seed: int = 17) -> DataFrame:
