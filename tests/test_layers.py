@@ -1,6 +1,5 @@
 """Bronze, silver and gold layers: values against the reference layer SQL, laws and orderings."""
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,6 +1,5 @@
 """Stream jobs: restarts neither lose nor repeat deliveries."""
 
-import shutil
 
 from salesmart import jobs
 from salesmart.session import scratch_dir

@@ -1,6 +1,5 @@
 """Table store semantics: schema checks, evolution, partition refreshes and clustered layout."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
