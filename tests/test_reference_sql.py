@@ -1,5 +1,6 @@
 """Every job that has reference SQL returns the same rows as DuckDB over the same inputs."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -26,7 +27,7 @@ def normalise(rows):
         if isinstance(v, list):
             return tuple(value(x) for x in v)
         if getattr(v, "tzinfo", None) is not None:
-            return v.replace(tzinfo=None)
+            return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
 
     out = [tuple(value(x) for x in r) for r in rows]
@@ -53,3 +54,12 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     compare(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", ["stream_customer_sessions", "stream_dedup_order_feed", "late_landing_report", "stream_feed_lateness"])
+def test_matches_reference_sql_in_another_session_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        compare(spark, sf001, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
