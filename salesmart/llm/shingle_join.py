@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.flat_text import blocks, mix, span_hashes
-from salesmart.llm.tables import components, keep_keys, stored
+from salesmart.llm.tables import components, keep_keys, sized, stored
 from salesmart.session import ship_package
 
 BUCKET_BITS = 20
@@ -138,6 +138,19 @@ def _set_table(docs: DataFrame, words: int, pick: Callable) -> DataFrame:
     return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, n long, tokens array<long>, parts array<int>")
 
 
+def _leaders(links: DataFrame) -> DataFrame:
+    """``(node, label)`` along at most two links ``a`` to ``b``, of which each ``a`` has one.
+
+    Equal labels mean the same group, not the other way round. Two nodes that lead
+    each other take the smaller one.
+    """
+    up = links.select(F.col("a").alias("at"), F.col("b").alias("up"))
+    two = links.join(up, links["b"] == up["at"], "left").select("a", "b", F.coalesce("up", "b").alias("top"))
+    end = two.select(F.col("a").alias("at"), F.when(F.col("top") == F.col("a"), F.least("a", "b")).otherwise(F.col("a")).alias("label"))
+    led = two.join(end, two["top"] == end["at"], "left").select(F.col("a").alias("node"), F.coalesce("label", "top").alias("label"))
+    return led.union(links.join(links.select(F.col("a").alias("at")), F.col("b") == F.col("at"), "left_anti").select("b", "b").distinct())
+
+
 def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, p: int = 4, q: int = 5) -> DataFrame:
     """``(key, n_shingles, component_id)`` for every row of ``df``.
 
@@ -162,31 +175,36 @@ def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
     classes = equal.select(F.col("class").alias("key")).distinct()
     prefixes = stored(_set_table(keep_keys(docs, classes, "key"), words, prefix), "shingle-prefixes")
     tokens = prefixes.select(F.col("key"), "n", F.posexplode("tokens").alias("i", "token"))
+    several = stored(tokens.groupBy("token").count().where("count > 1").select("token"), "shingle-tokens")
+    shared = stored(keep_keys(tokens, several, "token"), "shingle-postings")
     # The best-placed member of a shingle's list has the fewest rarer shingles of its own.
-    hubs = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lists"), F.min(F.struct(F.col("i") / F.col("n"), "n", "i", "key")).alias("hub"))
-            .where("lists > 1").select("token", F.col("hub.key").alias("hub"), F.col("hub.n").alias("m"), F.col("hub.i").alias("j")))
-    hubs = stored(hubs, "shingle-hubs")
-    shared = stored(keep_keys(tokens, hubs, "token", "inner"), "shingle-postings")
+    hubs = stored(shared.groupBy("token").agg(F.min(F.struct(F.col("i") / F.col("n"), "n", "i", "key")).alias("hub"))
+                  .select("token", F.col("hub.key").alias("hub"), F.col("hub.n").alias("m"), F.col("hub.i").alias("j")), "shingle-hubs")
 
     enough = lambda overlap: (p + q) * overlap >= p * (F.col("n") + F.col("m"))
     fits = (q * F.least("n", "m") >= p * F.greatest("n", "m")) & enough(F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")))
 
+    def whole(texts: DataFrame) -> DataFrame:
+        return _set_table(texts, words, lambda found: found).select("key", "tokens")
+
     def similar(pairs: DataFrame) -> DataFrame:
         """Pairs ``(a, b)`` of classes whose whole sets are similar enough."""
         parts = prefixes.select("key", "parts")
         near = pairs.join(parts.withColumnsRenamed({"key": "a", "parts": "x"}), "a").join(parts.withColumnsRenamed({"key": "b", "parts": "y"}), "b")
         room = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
         near = stored(near.where(enough(room)).select("a", "b", "n", "m"), "shingle-pairs")
-        members = stored(near.select(F.col("a").alias("key")).union(near.select("b")).distinct(), "shingle-members")
-        sets = stored(_set_table(keep_keys(docs, members, "key"), words, lambda found: found).select("key", "tokens"), "shingle-whole")
-        both = near.join(sets.withColumnsRenamed({"key": "a", "tokens": "x"}), "a").join(sets.withColumnsRenamed({"key": "b", "tokens": "y"}), "b")
+        others = stored(near.select(F.col("b").alias("key")).distinct(), "shingle-others")
+        others = stored(whole(keep_keys(docs, others, "key")).withColumnsRenamed({"key": "b", "tokens": "y"}), "shingle-whole")
+        row_bytes = 32 + 8 * (others.agg(F.avg(F.size("y"))).first()[0] or 0)
+        members = whole(keep_keys(docs, stored(near.select(F.col("a").alias("key")).distinct(), "shingle-members"), "key"))
+        both = members.withColumnsRenamed({"key": "a", "tokens": "x"}).join(sized(near, 48), "a").join(sized(others, row_bytes), "b")
         return both.where(enough(F.size(F.array_intersect("x", "y")))).select("a", "b")
 
     # First pass: each document and the member that leads most of its shingles' lists.
-    led = (shared.where(fits & (F.col("key") != F.col("hub"))).groupBy("key", "hub", "n", "m").agg(F.count(F.lit(1)).alias("lists"))
+    led = (keep_keys(shared, hubs, "token", "inner").where(fits & (F.col("key") != F.col("hub"))).groupBy("key", "hub", "n", "m").agg(F.count(F.lit(1)).alias("lists"))
            .groupBy("key", "n").agg(F.max(F.struct("lists", "hub", "m")).alias("best")))
     links = stored(similar(led.select(F.col("key").alias("a"), F.col("best.hub").alias("b"), "n", F.col("best.m").alias("m"))), "shingle-links")
-    labels = components(links)
+    labels = _leaders(links)
 
     # Second pass: every pair of documents in different groups.
     named = (shared.select("token", "key", "n", "i").join(labels.withColumnRenamed("node", "key"), "key", "left")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.session import scratch_dir
 
-# Up to this many 64-bit keys a set is sent to every executor (some tens of MB); a larger one is shuffled.
-BROADCAST_KEYS = 2_000_000
+# Tables up to this size in memory are sent to every executor; larger ones are shuffled.
+BROADCAST_BYTES = 48 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -21,9 +21,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(table: DataFrame, row_bytes: int = 24) -> DataFrame:
+    """A stored table, marked for broadcast only if its rows, counted now, fit the limit."""
+    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+
+
 def keep_keys(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
     """Join ``df`` with a stored table of keys, without moving ``df`` if the table is small."""
-    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, on, how)
+    return df.join(sized(keys), on, how)
 
 
 def components(links: DataFrame) -> DataFrame:
