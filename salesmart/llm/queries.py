@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language_id, mixing, piece_tokens, shingle_join
+from salesmart.llm import language_id, lattice_dedup, mixing, piece_tokens, pivot_search, shingle_join
 
 PIECE_MODEL = "piece_bpe_32k.model"
 MIX_WEIGHTS = [5, 2, 1]
@@ -46,3 +46,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its piece ids and of the text decoded from them."""
     return piece_tokens.round_trip_digests(_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links of cosine 0.93 or more within its label, its group and whether it is kept."""
+    return lattice_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    return pivot_search.top_scores(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
