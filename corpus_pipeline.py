@@ -22,8 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language_id.train(docs, queries.tokenizer_file(queries.PIECE_MODEL))
     if not model.languages:
         return docs
-    found = language_id.predict(docs, model)
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    found = language_id.predict(docs, model, names=("_found_lang", "_found_score"))
+    return found.where((F.col("_found_lang") != language_id.UNDETERMINED) & (F.col("_found_score") >= LEAST_SCORE)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their shares of the words."""
     mixed = mixing.mix_sources(docs, queries.MIX_WEIGHTS)
-    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

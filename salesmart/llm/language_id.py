@@ -213,8 +213,10 @@ def train(labelled: DataFrame, model_path: str, key: str = "doc_id", text: str =
     return LanguageModel(vocabulary, [k for k, _ in found], np.array([v for _, v in found]).T)
 
 
-def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``df``'s rows and columns with ``lang_pred`` and ``score``, the language's posterior probability.
+def predict(df: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``df``'s rows and columns with two more, ``names``: the language and its posterior probability.
+
+    Columns of ``df`` that have these names are replaced.
 
     A text that is NULL or has no letter is ``und`` with score 0, as is every text
     if no language was learned. Equal likelihoods go to the first language by name.
@@ -223,14 +225,16 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names = np.array([*shared.value.languages, UNDETERMINED], object)
+        labels = np.array([*shared.value.languages, UNDETERMINED], object)
         for column in columns:
             found = [shared.value.score(offsets, data) for _, _, offsets, data in blocks(pa.array(column, pa.string()))]
             best, score = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0))
-            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+            yield pd.DataFrame({"lang_pred": labels[best], "score": score})
 
     score = F.pandas_udf(run, "lang_pred string, score double")
-    return df.withColumn("_language", score(F.col(text).cast("string"))).select(*df.columns, "_language.*")
+    others = [df[c] for c in df.columns if c not in names]
+    found = df.select(*others, score(df[text].cast("string")).alias("_language"))
+    return found.withColumns({names[0]: F.col("_language.lang_pred"), names[1]: F.col("_language.score")}).drop("_language")
 
 
 def is_held_out(key: str = "doc_id") -> Column:

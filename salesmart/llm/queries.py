@@ -12,9 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language_id, lattice_dedup, mixing, piece_tokens, pivot_search, shingle_join
+from salesmart.llm import (edited_counts, language_id, lattice_dedup, license_scan, main_text, mixing, piece_tokens, pivot_search, shingle_join,
+                           training_shards)
 
 PIECE_MODEL = "piece_bpe_32k.model"
+RANKS = "byte_bpe_50k.tiktoken"
+# E-mail addresses and phone numbers.
+PERSONAL = r"[\w.+-]+@[\w-]+\.[\w.]+|\+?\d[\d ()-]{7,}\d"
 MIX_WEIGHTS = [5, 2, 1]
 
 
@@ -56,3 +60,25 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
     return pivot_search.top_scores(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page and its length in characters."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as shards of token ids in training order; one row for each sequence."""
+    return training_shards.write_training_shards(_table(spark, data_dir, "documents"), tokenizer_file(RANKS))
+
+
+def counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count before and after its e-mail addresses and phone numbers are hidden."""
+    edits = edited_counts.replacements(F.col("text"), PERSONAL, "<hidden>")
+    return edited_counts.count_edited(_table(spark, data_dir, "documents"), tokenizer_file(RANKS), edits)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
