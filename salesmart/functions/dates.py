@@ -48,6 +48,11 @@ EPOCH_1904 = "1904-01-01"
 MILLIS_PER_DAY = 86_400_000
 
 
+def is_serial(serial) -> Column:
+    """Whether a number is a day serial of the years 1 to 9999."""
+    return as_col(serial).between(-693_000, 2_958_466)
+
+
 def serial_to_timestamp(serial, date_1904) -> Column:
     """Spreadsheet day serial to a ``timestamp_ntz``, to the millisecond.
 

@@ -64,7 +64,7 @@ def gold_profit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def profit_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
     layers, store = open_run(spark, landing_dir, "profit_by_year")
-    return _stored(store, "gold_profit_by_year", reports.profit_by_year(layers.gold_orders), sort=[F.col("year").asc_nulls_first()])
+    return _stored(store, "gold_profit_by_year", reports.profit_by_year(layers.silver_orders), sort=[F.col("year").asc_nulls_first()])
 
 
 def profit_by_year_category(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def profit_pivot_category_year(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def monthly_profit_running_total(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return analytics.monthly_profit_running_total(_fact(spark, landing_dir, "monthly").gold_orders)
+    return analytics.monthly_profit_running_total(_fact(spark, landing_dir, "monthly").silver_orders)
 
 
 def category_profit_yoy(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -240,11 +240,11 @@ def category_profit_yoy(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ship_lead_times(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return analytics.ship_lead_times(_fact(spark, landing_dir, "lead_times").gold_orders)
+    return analytics.ship_lead_times(_fact(spark, landing_dir, "lead_times").silver_orders)
 
 
 def discount_profit_bands(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return analytics.discount_profit_bands(_fact(spark, landing_dir, "discounts").gold_orders)
+    return analytics.discount_profit_bands(_fact(spark, landing_dir, "discounts").silver_orders)
 
 
 def profit_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -329,7 +329,7 @@ def product_pair_affinity(order_rows: DataFrame) -> DataFrame:
         "orders",
         "orders_a",
         "orders_b",
-        (F.col("orders") * F.lit(total) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+        (F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
     )
 
 

@@ -59,7 +59,7 @@ def cast_product_prices(product_rows: DataFrame) -> DataFrame:
 
 
 def _known_keys(dim: DataFrame, key: str, flag: str) -> DataFrame:
-    return dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
+    return dim.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True)).checkpoint()
 
 
 def order_rule_predicates(customer_known: Column, product_known: Column) -> list[tuple[str, Column]]:
@@ -79,8 +79,8 @@ def tag_order_rules(order_rows: DataFrame, customer_rows: DataFrame, product_row
     """Every landed order line with ``failed`` (rule names, in rule order).
 
     Known ids are the distinct ids of the dimension inputs, joined by key;
-    Spark broadcasts them when small and otherwise shuffles, with adaptive
-    execution splitting the hot customer's partition.
+    Spark broadcasts them when small and otherwise shuffles. They are checkpointed
+    first, so that adaptive execution can split the hot customer's partition.
     """
     joined = order_rows.join(_known_keys(customer_rows, "customer_id", "_kc"), "customer_id", "left").join(
         _known_keys(product_rows, "product_id", "_kp"), "product_id", "left"

@@ -21,11 +21,12 @@ def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame) -> Data
     hold one row per key, so the row count is unchanged. Only the key and the
     attributes of each dimension are read. Spark picks the join strategy from
     the dimensions' measured size: a broadcast when small, otherwise a sort-merge
-    join whose hot-key partitions adaptive execution splits.
+    join. Adaptive execution splits a hot key's partition only if both sides come
+    straight from a shuffle, so the deduplicated dimensions are checkpointed first.
     """
-    return orders.join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", "left").join(
-        products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id", "left"
-    )
+    customers = customers.select("customer_id", *CUSTOMER_ATTRIBUTES).checkpoint()
+    products = products.select("product_id", *PRODUCT_ATTRIBUTES).checkpoint()
+    return orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
 
 
 def orders(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import scratch_dir
+
 
 def email_key(col: str = "email") -> Column:
     """Email with outer spaces removed, lower-cased; NULL when empty."""
@@ -34,34 +36,43 @@ def link_edges(customer_rows: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _stored(df: DataFrame) -> DataFrame:
+    """Write a round's result to the shared folder; read back, it has its true size and a short plan.
+
+    A checkpoint would keep size estimates that multiply from round to round.
+    """
+    path = scratch_dir(df.sparkSession, "identity")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (``customer_id``) with the smallest id reachable through shared keys.
 
     Each round sends each node's label to its keys (min per key), back to the
     nodes (min per node), then jumps each label to its own label's label,
     which halves chain lengths. Rounds are plain aggregations and joins;
-    each result is checkpointed to the shared folder so lineage stays short.
+    each result is stored in the shared folder so lineage stays short.
     A round that changes no label ends the loop (one count per round).
     """
-    edges = edges.checkpoint()
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    edges = _stored(edges)
+    labels = _stored(nodes.select("customer_id", F.col("customer_id").alias("label")))
+    while True:
         key_min = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_min, "key").groupBy("customer_id").agg(F.min("key_label").alias("via"))
         stepped = labels.join(via_keys, "customer_id", "left").select(
             "customer_id", F.least("label", F.coalesce("via", "label")).alias("label")
         )
         parent = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
+        jumped = _stored(stepped.join(parent, "label", "left").select(
             "customer_id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
+        ))
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
             F.col("label") != F.col("old")
         ).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def customer_clusters(customer_rows: DataFrame) -> DataFrame:

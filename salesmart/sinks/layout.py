@@ -69,8 +69,14 @@ def refresh_partitions(store: TableStore, name: str, rebuilt: DataFrame, touched
     """Overwrite only the partitions listed in ``touched`` with their rebuilt rows.
 
     ``touched`` is a one-column DataFrame of partition values (NULL included);
-    other partitions keep their files untouched.
+    other partitions keep their files untouched. A touched partition without
+    rebuilt rows is overwritten with an empty file.
     """
     values = touched.select(F.col(partition_col).alias("_p")).distinct()
     fresh = rebuilt.join(values, rebuilt[partition_col].eqNullSafe(values["_p"]), "left_semi")
-    return store.overwrite_partitions(name, fresh, [partition_col])
+    left = fresh.select(F.col(partition_col).alias("_left")).distinct()
+    emptied = [row["_p"] for row in values.join(left, F.col("_p").eqNullSafe(F.col("_left")), "left_anti").collect()]
+    table = store.overwrite_partitions(name, fresh, [partition_col])
+    for value in emptied:
+        store.empty_partition(name, partition_col, value)
+    return table if not emptied else store.read(name)

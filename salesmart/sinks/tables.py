@@ -140,6 +140,13 @@ class TableStore:
         self._record_schema(name, df.schema)
         return self.read(name)
 
+    def empty_partition(self, name: str, partition_col: str, value) -> None:
+        """Overwrite one partition, if the table has it, with no rows."""
+        folder = f"{self.path(name)}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if path_exists(self.spark, folder):
+            columns = T.StructType([f for f in self.schema(name).fields if f.name != partition_col])
+            self.spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+
     def append(self, name: str, df: DataFrame, evolve: bool = False) -> DataFrame:
         """Append rows. With ``evolve``, columns new in ``df`` are added to the table
         (existing rows read them as NULL) and columns missing from ``df`` are

@@ -57,14 +57,14 @@ def customer_rows_from_cells(cells: DataFrame, columns: list[str] = CUSTOMER_COL
     t, v = F.col("cell_type"), F.col("value")
     date_col = F.col("col_no") == columns.index("signup_date") + 1
     serial = v.try_cast("double")
-    in_range = serial.between(-1, 2_958_466)
+    in_range = dates.is_serial(serial)
     typed = cells.where(F.col("row_no") > 1).select(
         "workbook_path",
         "row_no",
         "col_no",
         F.when(t.isin(*TEXT_CELL_TYPES), v).alias("_text"),
         F.when(date_col & (t == "n") & in_range, dates.serial_to_timestamp(serial, F.col("date_1904")))
-        .when(date_col & (t == "d"), F.try_to_timestamp(v).cast("timestamp_ntz"))
+        .when(date_col & (t == "d"), v.try_cast("timestamp_ntz"))
         .alias("_when"),
         F.when(t.isin("n", "str"), v.try_cast("double")).alias("_number"),
         F.when(t == "b", v == "1").alias("_flag"),
@@ -111,7 +111,7 @@ def _decode_workbook(path: str, content: bytes):
         sst = xml("xl/sharedStrings.xml")
         if sst is not None:
             for si in sst.findall("m:si", ns):
-                shared.append("".join(node.text or "" for node in si.iter(f"{{{ns['m']}}}t")))
+                shared.append(_rich_text(si, ns))
         book = xml("xl/workbook.xml")
         date_1904 = False
         sheet_name, sheet_part = "Sheet1", "xl/worksheets/sheet1.xml"
@@ -149,7 +149,7 @@ def _decode_workbook(path: str, content: bytes):
                 fmt = formats.get(int(cell.get("s", "0")), "General")
                 node = cell.find("m:v", ns)
                 if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in cell.iter(f"{{{ns['m']}}}t"))
+                    value = "".join(_rich_text(text, ns) for text in cell.findall("m:is", ns))
                 elif node is None or node.text is None:
                     continue
                 elif kind == "s":
@@ -166,6 +166,11 @@ BUILTIN_DATE_FORMATS = {
 }
 
 
+def _rich_text(item, ns: dict[str, str]) -> str:
+    """The text of a string item and its runs, without the phonetic guides beside them."""
+    return "".join(node.text or "" for path in ("m:t", "m:r/m:t") for node in item.findall(path, ns))
+
+
 def _number_formats(styles, ns) -> dict[int, str]:
     if styles is None:
         return {}

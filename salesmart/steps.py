@@ -203,5 +203,5 @@ def serial_to_timestamp(spark: SparkSession, landing_dir: str) -> DataFrame:
     serial = F.col("value").try_cast("double")
     return cells.select(
         "workbook_path", "row_no", "value", "date_1904",
-        F.when(serial.between(-1, 2_958_466), dates.serial_to_timestamp(serial, F.col("date_1904"))).alias("stamp"),
+        F.when(dates.is_serial(serial), dates.serial_to_timestamp(serial, F.col("date_1904"))).alias("stamp"),
     )
