@@ -186,8 +186,12 @@ def train(labelled: DataFrame, model_path: str, key: str = "doc_id", text: str =
     shared = labelled.sparkSession.sparkContext.broadcast(vocabulary)
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("string").alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key"))
-    chosen = rows.select("key", "lang").withColumn("turn", turn).where(F.col("turn") <= rows_per_language).select("key", "lang").distinct()
+    chosen = rows.select("key", "lang").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(64)))
+    # First in parts of each language, so no task sorts all of a frequent one.
+    for by in (["lang", "part"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*by).orderBy(F.xxhash64("key"), "key"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= rows_per_language).drop("turn")
+    chosen = chosen.select("key", "lang").distinct()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
