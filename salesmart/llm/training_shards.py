@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
@@ -69,12 +70,15 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
     ship_package(spark)
     folder = folder or scratch_dir(spark, "training-shards")
     with open(rank_file, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+        content = file.read()
+    ranks = spark.sparkContext.broadcast(content)
+    kind = np.uint16 if byte_encoding(content).n_vocab < 1 << 16 else np.uint32
+    stride = length * np.dtype(kind).itemsize
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_encoding(ranks.value)
         end, task, number = encoding.n_vocab, TaskContext.get().partitionId(), 0
-        kind = np.uint16 if end < 1 << 16 else np.uint32
+        zstd = pa.Codec("zstd")  # sequences travel compressed
         tokens, ids, sizes = [], [], []
 
         def cut(last: bool) -> pa.RecordBatch:
@@ -86,7 +90,7 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
             for a in range(0, whole * length, length):
                 part = flat[a:a + length]
                 counts.append(len(part))
-                rows.append(np.pad(part, (0, length - len(part)), constant_values=end).tobytes())
+                rows.append(zstd.compress(np.pad(part, (0, length - len(part)), constant_values=end).tobytes(), asbytes=True))
                 docs.append(ids[np.searchsorted(begin, a, "right") - 1:np.searchsorted(begin, a + len(part))])
             out = pa.RecordBatch.from_arrays(
                 [pa.array([task] * whole, pa.int64()), pa.array(range(number, number + whole), pa.int64()), pa.array(counts, pa.int64()),
@@ -117,22 +121,20 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
     tasks, total = np.array([t for t, _ in counts], np.int64), sum(n for _, n in counts)
     before = np.cumsum([0, *(n for _, n in counts)])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index = before[np.searchsorted(tasks, batch.column(0).to_numpy())] + batch.column(1).to_numpy()
-            slot = training_slots(index, total, seed)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // per_shard), *batch.columns[2:]], ["slot", "shard", "n_tokens", "doc_ids", "tokens"])
+    def place(task: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series(training_slots(before[np.searchsorted(tasks, task)] + number.to_numpy(), total, seed))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         store.create_dir(root)
+        zstd = pa.Codec("zstd")
         for group in sorted_groups(batches, ["shard"]):
             shard = group["shard"][0].as_py()
             path = f"{root}/shard-{shard:08d}.bin"
             part = f"{path}.{uuid.uuid4().hex}"
             with store.open_output_stream(part) as out:
                 for tokens in group["tokens"]:
-                    out.write(tokens.as_buffer())
+                    out.write(zstd.decompress(tokens.as_buffer(), stride))
             store.move(part, path)
             for rows in group.drop_columns(["tokens"]).to_batches():
                 slots = rows.column(0).to_numpy()
@@ -141,6 +143,8 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
                     ["slot", "shard", "position", "n_tokens", "doc_ids", "path"])
 
     shards = max(1, -(-total // per_shard))
-    placed = packed.mapInArrow(place, f"slot long, shard long, n_tokens long, doc_ids array<{id_type}>, tokens binary")
-    ordered = placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    placed = packed.withColumn("slot", F.pandas_udf(place, "long")("task", "number")).withColumn("shard", F.expr(f"slot div {per_shard}"))
+    # Shards are equal ranges of slots, so their bounds need no sampling.
+    ordered = (placed.select("slot", "shard", "n_tokens", "doc_ids", "tokens").repartitionById(shards, F.col("shard").cast("int"))
+               .sortWithinPartitions("slot"))
     return stored(ordered.mapInArrow(write, f"slot long, shard long, position long, n_tokens long, doc_ids array<{id_type}>, path string"), "shard-index")
