@@ -186,12 +186,15 @@ def train(labelled: DataFrame, model_path: str, key: str = "doc_id", text: str =
     shared = labelled.sparkSession.sparkContext.broadcast(vocabulary)
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("string").alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    chosen = rows.select("key", "lang").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(64)))
-    # First in parts of each language, so no task sorts all of a frequent one.
-    for by in (["lang", "part"], ["lang"]):
-        turn = F.row_number().over(Window.partitionBy(*by).orderBy(F.xxhash64("key"), "key"))
-        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= rows_per_language).drop("turn")
-    chosen = chosen.select("key", "lang").distinct()
+    # Count the keys of each language by the length of their hash: few are short, and the shortest
+    # lengths that hold enough keys leave little more than rows_per_language of them to rank.
+    keys = rows.select("key", "lang", F.shiftrightunsigned(F.xxhash64("key"), 1).alias("hash")).withColumn("size", F.length(F.bin("hash")))
+    shorter = F.sum("n").over(Window.partitionBy("lang").orderBy("size")) - F.col("n")
+    sizes = keys.groupBy("lang", "size").agg(F.count(F.lit(1)).alias("n")).withColumn("shorter", shorter)
+    # At most 63 rows for each language.
+    few = keys.join(F.broadcast(sizes.where(F.col("shorter") < rows_per_language).select("lang", "size")), ["lang", "size"])
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "key"))
+    chosen = few.withColumn("turn", turn).where(F.col("turn") <= rows_per_language).select("key", "lang").distinct()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
