@@ -23,8 +23,8 @@ GOLD_TABLES = [
 class Sources:
     """Raw inputs. Each is a path; ``*_format`` says how it is stored.
 
-    Orders land as JSON files (or Parquet), products as CSV (or Parquet), and
-    customers as decoded spreadsheet rows in Parquet.
+    Formats are ``parquet``, ``json`` (one record a line), ``json_documents`` (one
+    array a file), ``csv`` and ``xlsx``; the last three find columns by raw header.
     """
 
     orders: str
@@ -50,6 +50,7 @@ class TableNames:
     gold_profit_by_year_category: str = "gold_profit_by_year_category"
     gold_profit_by_customer: str = "gold_profit_by_customer"
     gold_profit_by_customer_year: str = "gold_profit_by_customer_year"
+    rejected_files: str = "rejected_files"
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class PipelineConfig:
+    """One run's settings. With a ``database``, Spark's catalog knows every table by name."""
+
     sources: Sources
     warehouse: str
+    database: str | None = None
     tables: TableNames = field(default_factory=TableNames)
     layout: Layout = field(default_factory=Layout)
     profile: str = "standard"
@@ -92,6 +96,7 @@ class PipelineConfig:
         return cls(
             sources=build(Sources, data["sources"]),
             warehouse=data["warehouse"],
+            database=data.get("database"),
             tables=build(TableNames, data.get("tables")),
             layout=build(Layout, data.get("layout")),
             profile=data.get("profile", "standard"),

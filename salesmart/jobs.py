@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.config import landing_config
 from salesmart.functions import money
 from salesmart.operators import quality
-from salesmart.plans import analytics, audits, evolve, history, identity, pipeline, refresh, reports, segments
+from salesmart.plans import analytics, audits, evolve, history, identity, order_lines, pipeline, refresh, reports, segments
 from salesmart.plans.layers import Layers
 from salesmart.session import scratch_dir
 from salesmart.sinks.layout import write_clustered
@@ -388,6 +388,16 @@ def line_profit_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.line_profit_by_year(layers.order_rows, layers.silver_orders)
 
 
+def order_line_profit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Profit of every landed order line, in its latest version."""
+    return order_lines.line_profit(read_landed(spark, landing_dir, "order_rows"))
+
+
+def profit_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per landing month: profit of new order lines, and what re-sent lines changed."""
+    return order_lines.restatements(read_landed(spark, landing_dir, "order_rows"))
+
+
 def layer_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Row counts and profit totals of every layer and report, read back from the stored tables."""
     config = landing_config(landing_dir, scratch_dir(spark, "reconcile")).with_run_time()

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.config import PipelineConfig
 from salesmart.plans import bronze, gold, silver
 from salesmart.sources import schemas
-from salesmart.sources.files import read_csv_file, read_json_files
+from salesmart.sources.files import read_json_files
+from salesmart.sources.raw_files import READERS
 
 
 def read_source(spark: SparkSession, path: str, fmt: str, schema, root: str | None = None) -> DataFrame:
@@ -26,11 +27,23 @@ def read_source(spark: SparkSession, path: str, fmt: str, schema, root: str | No
         declared = type(schema)([f for f in schema.fields if f.name != "source_file"])
         rows = read_json_files(spark, path, declared, root=root or path)
         return rows.select(*schema.fieldNames())
-    if fmt == "csv":
-        return read_csv_file(spark, path, schema)
+    if fmt in READERS:
+        return READERS[fmt](spark, path, schema, root)[0]
     raise ValueError(f"unsupported source format {fmt!r}")
 
 
+def rejected_files(spark: SparkSession, config: PipelineConfig) -> DataFrame:
+    """``(source_file, reason)`` for every configured raw file that adds no rows."""
+    s = config.sources
+    inputs = [(s.orders, s.orders_format, schemas.ORDER_ROWS), (s.products, s.products_format, schemas.PRODUCT_ROWS),
+              (s.customers, s.customers_format, schemas.CUSTOMER_ROWS)]
+    out = spark.createDataFrame([], "source_file string, reason string")
+    for path, fmt, schema in inputs:
+        if fmt in READERS:
+            out = out.unionByName(READERS[fmt](spark, path, schema)[1])
+    return out
+
+
 class Layers:
     """Lazily built layers of one run (one run time, one profile)."""
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from salesmart.config import PipelineConfig
 from salesmart.plans import bronze, gold, reports, silver
-from salesmart.plans.layers import Layers
+from salesmart.plans.layers import Layers, rejected_files
 from salesmart.sinks.tables import TableStore
+from salesmart.sources.raw_files import READERS
 
 
 def row_counts(store: TableStore, names: list[tuple[str, str]]) -> DataFrame:
@@ -31,19 +32,24 @@ def land(spark: SparkSession, config: PipelineConfig, table: str) -> DataFrame:
     configured source and return the stored table; a changed schema is rejected."""
     config = config.with_run_time()
     layers = Layers(spark, config)
-    store = TableStore(spark, config.warehouse)
+    store = TableStore(spark, config.warehouse, config.database)
     return store.overwrite(getattr(config.tables, table), getattr(layers, table))
 
 
 def run_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
-    """Land orders, products and customers; reject a run whose columns differ from the stored tables."""
+    """Land orders, products and customers; reject a run whose columns differ from the stored tables.
+
+    Raw files that can't be read are listed in the table ``rejected_files``.
+    """
     config = config.with_run_time()
     layers = Layers(spark, config)
-    store = TableStore(spark, config.warehouse)
+    store = TableStore(spark, config.warehouse, config.database)
     t = config.tables
     store.overwrite(t.bronze_orders, layers.bronze_orders)
     store.overwrite(t.bronze_products, layers.bronze_products)
     store.overwrite(t.bronze_customers, layers.bronze_customers)
+    if {config.sources.orders_format, config.sources.products_format, config.sources.customers_format} & set(READERS):
+        store.replace(t.rejected_files, rejected_files(spark, config))
     return row_counts(
         store,
         [("bronze_orders", t.bronze_orders), ("bronze_products", t.bronze_products), ("bronze_customers", t.bronze_customers)],
@@ -53,7 +59,7 @@ def run_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
 def run_silver(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     """Rebuild the silver tables from the stored bronze tables (rows and schema replaced)."""
     config = config.with_run_time()
-    store = TableStore(spark, config.warehouse)
+    store = TableStore(spark, config.warehouse, config.database)
     t, p, rt = config.tables, config.profile, config.run_time
     store.replace(t.silver_customers, silver.customers(store.read(t.bronze_customers), p, rt))
     store.replace(t.silver_products, silver.products(store.read(t.bronze_products), p, rt))
@@ -67,7 +73,7 @@ def run_silver(spark: SparkSession, config: PipelineConfig) -> DataFrame:
 def run_gold(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     """Build the fact from stored silver tables, then the aggregate and four reports from the stored fact."""
     config = config.with_run_time()
-    store = TableStore(spark, config.warehouse)
+    store = TableStore(spark, config.warehouse, config.database)
     t, rt = config.tables, config.run_time
     fact = gold.orders(
         store.read(t.silver_orders),

@@ -76,11 +76,16 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 class TableStore:
-    """Named Parquet tables under one root folder."""
+    """Named Parquet tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``database``, each table is also an external table of that name in Spark's
+    catalog, for ``spark.table`` and SQL.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -105,6 +110,18 @@ class TableStore:
 
     def _record_schema(self, name: str, schema: T.StructType) -> None:
         write_text(self.spark, self._schema_path(name), schema.json())
+        if self.database:
+            self._catalog(name, schema)
+
+    def _catalog(self, name: str, schema: T.StructType) -> None:
+        """Enter a table in the catalog again; its files stay where they are."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+        table = f"`{self.database}`.`{name}`"
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not a table of this warehouse")
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=self.path(name), source="parquet", schema=schema)
 
     def _writer(self, df: DataFrame, mode: str, partition_by=None):
         writer = df.write.mode(mode).format("parquet")
