@@ -432,7 +432,7 @@ def layer_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def clustered_gold_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Store the fact partitioned by year and Z-ordered by (order_id, customer_id) within each year."""
+    """Store the fact partitioned by year, with files narrow in both order_id and customer_id."""
     layers, store = open_run(spark, landing_dir, "clustered_gold_orders")
     layout = layers.config.layout
     out = write_clustered(

@@ -22,21 +22,21 @@ def order_key(col) -> Column:
     return F.coalesce((value % F.lit(1 << KEY_BITS)).cast("long"), F.lit(0).cast("long"))
 
 
-def z_value(*keys: Column) -> Column:
-    """Interleave the bits of several non-negative integer keys (a Z-order curve value).
+def winding_order(df: DataFrame, keys: list[Column], files: int) -> list[Column]:
+    """Sort columns under which ``files`` equal ranges of rows are each narrow in every integer key.
 
-    Rows close in every key get close values, so range-partitioning on the
-    result gives files that are narrow in each key at once.
+    All keys but the last are cut into slices of equal size, and each key runs back and
+    forth: where a slice ends, the next one goes on from the same end. A range that
+    crosses from one slice to the next therefore stays narrow too.
     """
-    n = len(keys)
-    bits = min(KEY_BITS, 62 // n)
-    scaled = [F.shiftright(k, KEY_BITS - bits) for k in keys]
-    z = F.lit(0).cast("long")
-    for bit in range(bits):
-        for i, k in enumerate(scaled):
-            piece = F.shiftleft(F.shiftright(k, bit).bitwiseAND(F.lit(1)), bit * n + i)
-            z = z.bitwiseOR(piece)
-    return z
+    slices = max(1, round(files ** (1 / len(keys))))
+    columns, backward = [], F.lit(False)
+    for key in keys[:-1]:
+        cuts = df.agg(F.percentile_approx(key, [i / slices for i in range(1, slices)])).first()[0] if slices > 1 else None
+        slice_no = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= key)) if cuts else F.lit(0)
+        columns.append(F.when(backward, -slice_no).otherwise(slice_no))
+        backward = backward != (slice_no % 2 == 1)
+    return [*columns, F.when(backward, -keys[-1]).otherwise(keys[-1])]
 
 
 def write_clustered(
@@ -45,23 +45,20 @@ def write_clustered(
     df: DataFrame,
     partition_by: list[str],
     cluster_by: list[str],
-    files_per_partition: int = 4,
+    rows_per_file: int = 1_000_000,
 ) -> DataFrame:
-    """Write ``df`` partitioned by ``partition_by`` with rows clustered by a Z-order of ``cluster_by``.
+    """Write ``df`` partitioned by ``partition_by``, its files narrow in every column of ``cluster_by``.
 
-    ``repartitionByRange`` samples the data to choose boundaries (no driver
-    collect of rows), so each task, and therefore each file, holds one narrow
-    range of (partition value, Z-value); ``sortWithinPartitions`` orders each
-    file so Parquet min/max statistics per row group are narrow too.
+    ``df`` is computed once, into a checkpoint. ``repartitionByRange`` samples it to choose
+    boundaries, so each task, and therefore each file, holds about ``rows_per_file`` rows of
+    one range of the :func:`winding_order`; sorted files keep Parquet's row groups narrow too.
     """
-    z = z_value(*[order_key(c) for c in cluster_by])
-    parts = df.select(*partition_by).distinct().count() if partition_by else 1
-    ranged = (
-        df.withColumn("_z", z)
-        .repartitionByRange(max(1, parts * files_per_partition), *[F.col(c) for c in partition_by], F.col("_z"))
-        .sortWithinPartitions(*partition_by, "_z")
-        .drop("_z")
-    )
+    df = df.checkpoint()
+    files = max(1, -(-df.count() // rows_per_file))
+    parts = max(1, df.select(*partition_by).distinct().count()) if partition_by else 1
+    order = {f"_order{i}": c for i, c in enumerate(winding_order(df, [order_key(c) for c in cluster_by], -(-files // parts)))}
+    by = [*partition_by, *order]
+    ranged = df.withColumns(order).repartitionByRange(files, *by).sortWithinPartitions(*by).drop(*order)
     return store.replace(name, ranged, partition_by=partition_by)
 
 

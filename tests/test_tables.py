@@ -52,7 +52,7 @@ def test_refresh_years_equals_full_rebuild(spark, sf001):
 
 def test_clustered_write_narrows_files(spark, sf001, tmp_store):
     gold = jobs.gold_orders(spark, sf001)
-    out = write_clustered(tmp_store, "g", gold, ["year"], ["order_id", "customer_id"], files_per_partition=4)
+    out = write_clustered(tmp_store, "g", gold, ["year"], ["order_id", "customer_id"], rows_per_file=gold.count() // 100)
     assert out.select(*gold.columns).exceptAll(gold).count() == 0 and out.count() == gold.count()
     files = tmp_store.files("g")
     assert any("year=__HIVE_DEFAULT_PARTITION__" in f[0] for f in files)
@@ -65,6 +65,14 @@ def test_clustered_write_narrows_files(spark, sf001, tmp_store):
     # Within a year, files hold disjoint order-id ranges more often than not.
     overlaps = sum(1 for a in per_file for b in per_file if a.f < b.f and a.lo <= b.hi and b.lo <= a.hi)
     assert overlaps < len(per_file) * len(per_file) / 4
+    # A filter on the customer alone reads few files, as their minimum and maximum tell.
+    held = (
+        spark.read.parquet(tmp_store.path("g")).where("customer_id IS NOT NULL")
+        .groupBy(F.input_file_name().alias("f")).agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).collect()
+    )
+    customers = [r.customer_id for r in gold.where("customer_id IS NOT NULL").select("customer_id").distinct().collect()]
+    read = sum(f.lo <= c <= f.hi for f in held for c in customers) / len(customers)
+    assert read < len(held) / 2
 
 
 def test_partition_filter_prunes(spark, sf001):
