@@ -211,6 +211,14 @@ def test_licenses_are_found_over_several_lines(spark):
     assert (found[1]["matches"][0]["first_line"], found[2]["matches"][0]["first_line"]) == (2, 2)
 
 
+def test_each_license_text_gets_its_own_identifier(spark):
+    templates = license_scan.read_templates()
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-3-Clause", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-3.0"} <= {n for n, _ in templates}
+    texts = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(templates)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in license_scan.scan_licenses(texts).collect()}
+    assert [found[i] for i in range(len(templates))] == [[n] for n, _ in templates]
+
+
 def test_equal_spans_have_equal_hashes():
     values = np.array([5, 6, 7, 5, 6, 7, 5, 6], np.uint64)
     hashes = flat_text.span_hashes(values, np.array([0, 3, 0, 6]), np.array([3, 6, 2, 8]))
