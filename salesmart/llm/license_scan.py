@@ -1,16 +1,15 @@
 """Licence statements in documents, by the Dice coefficient of word bigrams.
 
-Text is normalised to lower-case words of letters and digits. Every run of whole lines
-is compared with the licence templates; a run matches if its bigrams and the
-template's have a Dice coefficient of at least ``least``. Bounds spare nearly all
-comparisons and no match: a run's first and last line must hold enough of some
-template's bigrams, and its size must allow the coefficient with that template.
+Text is normalised to lower-case words of letters and digits. Every run of words that
+begins and ends with a bigram of a licence template is compared with that template; it
+matches if its bigrams and the template's have a Dice coefficient of at least ``least``.
+Bounds spare nearly all comparisons and no match: the coefficient limits a run's length
+and asks for a least number of the template's bigrams in it.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +35,8 @@ def read_templates(path: str = TEXTS) -> list[tuple[str, str]]:
     return [tuple(x.strip() for x in part.split("\n", 1)) for part in parts]
 
 
-def word_bigrams(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's pairs of neighbouring words, and where the second word begins."""
+def word_bigrams(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's pairs of neighbouring words, and where the first and the second word begin."""
     word = np.r_[False, _WORD[data], False]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -46,11 +45,11 @@ def word_bigrams(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.
     hashes = span_hashes(_BYTE[data], starts, ends)
     text = np.searchsorted(offsets, starts, side="right")
     same = np.flatnonzero(text[1:] == text[:-1])
-    return mix(hashes[same] * np.uint64(3) + hashes[same + 1]), starts[same + 1]
+    return mix(hashes[same] * np.uint64(3) + hashes[same + 1]), starts[same], starts[same + 1]
 
 
 class Templates:
-    """The templates' bigrams, as sets of small numbers."""
+    """The templates' bigrams, as bags of small numbers."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
         self.names, self.least = [n for n, _ in templates], least
@@ -58,35 +57,66 @@ class Templates:
         found = [word_bigrams(np.array([0, len(r)]), np.frombuffer(r, np.uint8))[0] for r in raw]
         known = np.unique(np.concatenate(found))
         self.table = HashTable(known, np.arange(len(known), dtype=np.int32))
-        self.bags = [Counter(np.searchsorted(known, f).tolist()) for f in found]
-        self.sizes = [len(f) for f in found]
-
-    def scan(self, lines: list[tuple[list[int], int]]) -> list[tuple[int, int, str, float]]:
-        """``(first line, last line, licence, coefficient)`` of the best runs, none of which overlap.
-
-        ``lines`` has each line's known bigrams and its number of bigrams.
+        self.bags = [np.bincount(np.searchsorted(known, f), minlength=len(known)) for f in found]
+
+    def _runs(self, bag: np.ndarray, known: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """First and last position, gain and coefficient of all runs that match one template."""
+        size = int(bag.sum())
+        longest = int(size * (2 - self.least) / self.least + 1e-9)
+        fewest = max(1, int(np.ceil(size * self.least / (2 - self.least) - 1e-9)))
+        hit = np.flatnonzero(bag[known])
+        at, known = at[hit], known[hit]
+        begins = np.flatnonzero(at[fewest - 1:] - at[:max(0, len(at) - fewest + 1)] < longest)
+        if not size or not len(begins):
+            return
+        # Only hits within reach of a possible beginning matter.
+        reach = np.zeros(len(at) + 1, np.int64)
+        np.add.at(reach, begins, 1)
+        np.add.at(reach, np.searchsorted(at, at[begins] + longest), -1)
+        near = np.cumsum(reach[:-1]) > 0
+        begins = (np.cumsum(near) - 1)[begins]
+        at, known = at[near], known[near]
+        # A hit counts in a run unless the run already holds its bigram as often as the template.
+        order = np.argsort(known, kind="stable")
+        earlier = np.arange(len(order)) - bag[known[order]]
+        full = (earlier >= 0) & (known[order[earlier]] == known[order])
+        spent = np.full(len(order), -1)
+        spent[order[full]] = order[earlier[full]]
+        ends = np.searchsorted(at, at[begins] + longest)
+        width = int((ends - begins).max())
+        rows = max(1, (1 << 20) // width)
+        for a in range(0, len(begins), rows):
+            begin = begins[a:a + rows, None]
+            end = begin + np.arange(width)
+            inside = end < ends[a:a + rows, None]
+            end = np.minimum(end, len(at) - 1)
+            counts = inside & (spent[end] < begin)
+            shared = np.cumsum(counts, axis=1)
+            both = at[end] - at[begin] + 1 + size
+            i, j = np.nonzero(counts & (2 * shared >= self.least * both))
+            yield at[begin[i, 0]], at[end[i, j]], 3 * shared[i, j] - both[i, j], 2 * shared[i, j] / both[i, j]
+
+    def scan(self, known: np.ndarray, text: np.ndarray) -> list[tuple[int, int, str, float]]:
+        """``(first bigram, last bigram, licence, coefficient)`` of the best runs, none of which overlap.
+
+        ``known`` has the number of each bigram, -1 for one in no template, and ``text`` its text's number.
+        The best run has the most shared bigrams after those that differ are taken off, so a longer
+        licence with a name filled in goes before a shorter one that it contains word for word.
         """
-        found = []
-        for name, bag, size in zip(self.names, self.bags, self.sizes):
-            own = [sum(min(n, bag[g]) for g, n in Counter(known).items() if g in bag) for known, _ in lines]
-            # Taking away an end line with a smaller share of hits would only raise the coefficient.
-            ends = [i for i, (_, n) in enumerate(lines) if own[i] and 2 * own[i] >= self.least * n]
-            for i in ends:
-                total, seen = 0, Counter()
-                for j in range(i, len(lines)):
-                    total += lines[j][1]
-                    if total * self.least > size * (2 - self.least):
-                        break
-                    seen.update(g for g in lines[j][0] if g in bag)
-                    if j in ends and size * self.least <= total * (2 - self.least):
-                        dice = 2 * sum(min(n, bag[g]) for g, n in seen.items()) / (total + size)
-                        if dice >= self.least:
-                            found.append((dice, size, i, j, name))
-        out, taken = [], set()
-        for dice, _, i, j, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
-            if taken.isdisjoint(range(i, j + 1)):
-                taken.update(range(i, j + 1))
-                out.append((i, j, name, dice))
+        hit = np.flatnonzero(known >= 0)
+        # Texts lie so far apart that no run reaches from one into the next.
+        apart = len(known) + int(2 / self.least * max(map(np.sum, self.bags))) + 1
+        found = [(*run, np.full(len(run[0]), n)) for n, bag in enumerate(self.bags) for run in self._runs(bag, known[hit], hit + text[hit] * apart)]
+        if not found:
+            return []
+        first, last, gain, dice, name = (np.concatenate(x) for x in zip(*found))
+        first, last = first % apart, last % apart
+        order = np.lexsort((name, last, first, -dice, -gain))
+        out, taken = [], bytearray(len(known))
+        for i, j, n, d in zip(*(x[order].tolist() for x in (first, last, name, dice))):
+            if taken.find(1, i, j + 1) < 0:
+                taken[i:j + 1] = b"\1" * (j + 1 - i)
+                out.append((i, j, self.names[n], d))
         return sorted(out)
 
 
@@ -105,23 +135,13 @@ def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text", templa
         for batch in batches:
             for row, stop, offsets, data in blocks(batch.column(1)):
                 found: list[list[dict]] = [[] for _ in range(stop - row)]
-                hashes, at = word_bigrams(offsets, data)
-                breaks = np.union1d(np.flatnonzero(data == 10), offsets)
-                # A bigram belongs to the line of its second word.
-                line = np.searchsorted(breaks, at, side="right")
-                known = shared.value.table.get(hashes)
-                sizes = np.bincount(line, minlength=len(breaks) + 1)
-                hits = np.bincount(line[known >= 0], minlength=len(breaks) + 1)
-                dense = np.flatnonzero((hits > 0) & (2 * hits >= least * sizes))
-                first = np.searchsorted(line, np.arange(len(breaks) + 2))
-                line_text = np.searchsorted(offsets, breaks[np.maximum(dense - 1, 0)], side="right") - 1
-                for doc in np.unique(line_text[line_text < stop - row]):
-                    own = dense[line_text == doc]
-                    begin = int(np.searchsorted(breaks, offsets[doc], side="right"))
-                    lines = [(known[a:b][known[a:b] >= 0].tolist(), int(b - a)) for a, b in
-                             ((first[n], first[n + 1]) for n in range(own[0], own[-1] + 1))]
-                    found[doc] = [{"first_line": int(own[0] - begin + i + 1), "last_line": int(own[0] - begin + j + 1), "license": name, "dice": dice}
-                                  for i, j, name, dice in shared.value.scan(lines)]
+                hashes, first, second = word_bigrams(offsets, data)
+                doc = np.searchsorted(offsets, first, side="right") - 1
+                breaks = np.flatnonzero(data == 10)
+                for i, j, name, dice in shared.value.scan(shared.value.table.get(hashes), doc):
+                    before = np.searchsorted(breaks, offsets[doc[i]]) - 1
+                    lines = np.searchsorted(breaks, [first[i], second[j]]) - before
+                    found[doc[i]].append({"first_line": int(lines[0]), "last_line": int(lines[1]), "license": name, "dice": dice})
                 names = [sorted({m["license"] for m in matches}) for matches in found]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[row:stop], pa.array(names, pa.list_(pa.string())), pa.array(found, pa.list_(match))],
                                                  ["key", "licenses", "matches"])

@@ -219,6 +219,18 @@ def test_each_license_text_gets_its_own_identifier(spark):
     assert [found[i] for i in range(len(templates))] == [[n] for n, _ in templates]
 
 
+def test_licenses_are_found_inside_longer_lines(spark):
+    texts = dict(license_scan.read_templates())
+    # Made-up paragraphs around the statements.
+    before, after = "The parser reads one file after another and keeps a list of names. ", " Questions go to the mailing list, where most people answer within a few days."
+    rows = [(1, before + "Released under the MIT License." + after), (2, before * 9 + texts["GPL-2.0"] + after * 9),
+            (3, f"{before}Released under the MIT License. Licensed under CC BY-SA 4.0.{after}"), (4, before + after),
+            (5, before + next(t for n, t in license_scan.read_templates() if n == "BSD-3-Clause").replace("the copyright holder", "Example Company Inc.") + after)]
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert [found[i]["licenses"] for i in range(1, 6)] == [["MIT"], ["GPL-2.0"], ["CC-BY-SA-4.0", "MIT"], [], ["BSD-3-Clause"]]
+    assert [(m["first_line"], m["last_line"], m["dice"]) for m in found[3]["matches"]] == [(1, 1, 1.0)] * 2
+
+
 def test_equal_spans_have_equal_hashes():
     values = np.array([5, 6, 7, 5, 6, 7, 5, 6], np.uint64)
     hashes = flat_text.span_hashes(values, np.array([0, 3, 0, 6]), np.array([3, 6, 2, 8]))
