@@ -110,27 +110,33 @@ def lattice(vocabulary: Vocabulary, codes: np.ndarray, starts: np.ndarray, ends:
     return Lattice(first, first + lengths, start, end, piece, depth)
 
 
-def _sweep(at: np.ndarray, came: np.ndarray, piece: np.ndarray, level: np.ndarray, begin: np.ndarray, size: int, chances: np.ndarray) -> np.ndarray:
-    """Sum the ways to reach each position, level by level."""
+def _sweep(at: np.ndarray, came: np.ndarray, piece: np.ndarray, level: np.ndarray, begin: np.ndarray, size: int, logs: np.ndarray) -> np.ndarray:
+    """Logarithms of the summed ways to reach each position, level by level.
+
+    Plain products would vanish in long words of letters that a language never uses.
+    """
     order = np.lexsort((at, level))
     at, came, piece = at[order], came[order], piece[order]
-    ways = np.zeros((size, chances.shape[1]))
-    ways[begin] = 1
+    ways = np.full((size, logs.shape[1]), -np.inf)
+    ways[begin] = 0
     bounds = np.r_[0, np.cumsum(np.bincount(level))]
     for a, b in zip(bounds[:-1], bounds[1:]):
         if a < b:
             new = np.flatnonzero(np.r_[True, at[a + 1:b] != at[a:b - 1]])
-            ways[at[a:b][new]] = np.add.reduceat(ways[came[a:b]] * chances[piece[a:b]], new, axis=0)
+            steps = ways[came[a:b]] + logs[piece[a:b]]
+            most = np.maximum.reduceat(steps, new, axis=0)
+            steps -= np.repeat(most, np.diff(np.r_[new, b - a]), axis=0)
+            ways[at[a:b][new]] = most + np.log(np.add.reduceat(np.exp(steps, out=steps), new, axis=0))
     return ways
 
 
-def forward(x: Lattice, chances: np.ndarray) -> np.ndarray:
-    return _sweep(x.end, x.start, x.piece, x.depth[x.end], x.first, len(x.depth), chances)
+def forward(x: Lattice, logs: np.ndarray) -> np.ndarray:
+    return _sweep(x.end, x.start, x.piece, x.depth[x.end], x.first, len(x.depth), logs)
 
 
-def backward(x: Lattice, chances: np.ndarray) -> np.ndarray:
+def backward(x: Lattice, logs: np.ndarray) -> np.ndarray:
     lengths = np.repeat(x.depth[x.last], x.depth[x.last] + 1)
-    return _sweep(x.start, x.end, x.piece, (lengths - x.depth)[x.start], x.last, len(x.depth), chances)
+    return _sweep(x.start, x.end, x.piece, (lengths - x.depth)[x.start], x.last, len(x.depth), logs)
 
 
 def learn_pieces(vocabulary: Vocabulary, words: list[str], counts: np.ndarray, rounds: int = 4) -> np.ndarray:
@@ -143,8 +149,9 @@ def learn_pieces(vocabulary: Vocabulary, words: list[str], counts: np.ndarray, r
     chances = np.full((size + 1, 1), 1 / size)
     for _ in range(rounds):
         chances[size] = UNKNOWN_LETTER
-        to, back = forward(x, chances)[:, 0], backward(x, chances)[:, 0]
-        share = to[x.start] * chances[x.piece, 0] * back[x.end] / to[x.last][word[x.start]]
+        logs = np.log(chances)
+        to, back = forward(x, logs)[:, 0], backward(x, logs)[:, 0]
+        share = np.exp(to[x.start] + logs[x.piece, 0] + back[x.end] - to[x.last][word[x.start]])
         expected = np.bincount(x.piece, share * counts[word[x.start]], minlength=size + 1)[:size] + SMOOTHING
         chances = np.r_[expected / expected.sum(), UNKNOWN_LETTER][:, None]
     return chances[:, 0]
@@ -168,7 +175,7 @@ class LanguageModel:
         distinct = np.empty(len(keys), np.int64)
         distinct[which] = np.arange(len(which))
         x = lattice(self.vocabulary, codes, starts[distinct], ends[distinct])
-        words = np.log(forward(x, self.chances)[x.last])
+        words = forward(x, np.log(self.chances))[x.last]
         total = np.add.reduceat(words[which], first[some], axis=0)
         best[some] = total.argmax(axis=1)
         score[some] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)

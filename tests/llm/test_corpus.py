@@ -92,6 +92,17 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [(found[i]["lang_pred"], found[i]["score"]) for i in (900, 901)] == [("und", 0.0)] * 2 and found[902]["lang_pred"] == "en"
 
 
+def test_long_runs_of_foreign_letters_keep_the_language(spark):
+    r = random.Random(8)
+    # Made-up labelled sentences; some quote a long run of letters that neither language uses.
+    words = {"en": "the house and of with water they have been through morning".split(), "de": "der haus und von mit wasser sie haben gewesen durch morgen".split()}
+    rows = [(i, " ".join(r.choice(words[lang]) for _ in range(12)) + (" " + "ꙮ" * 56 if i % 10 < 2 else ""), lang) for i in range(100) for lang in [["en", "de"][i % 2]]]
+    rows += [(200, "they have been through the house " + "天地玄黃宇宙洪荒" * 7, "en"), (201, "sie haben durch das haus " + "天地玄黃宇宙洪荒" * 7, "de")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.predict(df, language_id.train(df.where("doc_id < 200"), PIECES)).collect()
+    assert all(x["lang_pred"] == x["lang"] and 0.9 < x["score"] <= 1 for x in found)
+
+
 def test_all_segmentations_are_summed():
     vocabulary = language_id.Vocabulary(PIECES)
     chance = np.random.default_rng(1).random((len(vocabulary.pieces) + 1, 1))
@@ -104,8 +115,8 @@ def test_all_segmentations_are_summed():
     for word in ("nation", "the", "ñandu"):
         codes = np.frombuffer(word.encode("utf-32-le"), np.uint32)
         x = language_id.lattice(vocabulary, codes, np.array([0]), np.array([len(word)]))
-        assert language_id.forward(x, chance)[x.last[0], 0] == pytest.approx(total("▁" + word))
-        assert language_id.backward(x, chance)[x.first[0], 0] == pytest.approx(total("▁" + word))
+        assert np.exp(language_id.forward(x, np.log(chance))[x.last[0], 0]) == pytest.approx(total("▁" + word))
+        assert np.exp(language_id.backward(x, np.log(chance))[x.first[0], 0]) == pytest.approx(total("▁" + word))
 
 
 def test_mix_meets_its_targets(docs):
