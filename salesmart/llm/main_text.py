@@ -29,6 +29,8 @@ from salesmart.session import ship_package
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 NEVER_TEXT = set("script style noscript template head title select option button textarea input iframe object svg canvas".split())
+# A head without an end tag ends where anything else begins.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 HEADINGS = {f"h{i}" for i in range(1, 7)}
 # An element of the key's kind ends when one of these begins directly inside it.
 ENDS = {"p": {"p", "div", "ul", "ol", "dl", "table", "section", "article", "aside", "nav", "header", "footer", "form", "blockquote", "pre", "figure", "main", *HEADINGS},
@@ -65,6 +67,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag == "body" or (self.tags[self.open[-1]] == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
         while len(self.open) > 1:
             block = next((n for n in range(len(self.open) - 1, 0, -1) if self.tags[self.open[n]] not in INLINE), 0)
             if tag not in ENDS.get(self.tags[self.open[block]], ()):
@@ -89,6 +93,8 @@ class Page(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self.handle_endtag("head")
         self.pieces.append((self.open[-1], data))
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:

@@ -167,10 +167,19 @@ def test_main_text_of_a_page(spark):
     html = ("<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>Shop now</a></li></ul></nav>"
             "<div class='ad'>Buy this.</div><article><h1>A  title &amp; more</h1><p>First <b>paragraph</b> of the text, with many words in it.<br><p>Second\n one, also of some length.</p>"
             "</article><div class='comments'><p>Nice!</p></div><footer>&copy; 2020 Some company</footer></body></html>")
-    pages = spark.createDataFrame([(1, "u", html), (2, "u", None), (3, "u", ""), (4, None, "<<p>& <div")], "page_id long, url string, html string")
+    open_heads = [html.replace("</head>", ""), html.replace("</head><body>", "")]
+    pages = [(1, "u", html), (2, "u", None), (3, "u", ""), (4, None, "<<p>& <div"), *((5 + i, "u", h) for i, h in enumerate(open_heads))]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages, trees=main_text.fit_trees(spark, pages=400, trees=10)).collect()}
     assert found[1] == "A title & more\nFirst paragraph of the text, with many words in it.\nSecond one, also of some length."
-    assert found[2] == found[3] == "" and len(found) == 4
+    assert found[2] == found[3] == "" and len(found) == 6
+    assert found[5] == found[6] == found[1]
+
+
+def test_text_ends_an_open_head():
+    page = main_text.Page("<head><title>T</title>\n<noscript><img></noscript> Some text<p>More</p>")
+    assert {page.tags[at] for at, data in page.pieces if data.strip() and data != "T"} == {"html", "p"}
+    assert page.parents[page.tags.index("p")] == 0 and page.tags[page.parents[page.tags.index("noscript")]] == "head"
 
 
 def test_training_shards_hold_every_token_once(spark, docs):
