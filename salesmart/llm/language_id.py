@@ -186,13 +186,13 @@ def train(labelled: DataFrame, model_path: str, key: str = "doc_id", text: str =
           rows_per_language: int = 2000) -> LanguageModel:
     """Learn every language that occurs in ``lang`` from at most ``rows_per_language`` whole texts of it.
 
-    The texts are the first by a hash of their key. Rows without a label or text are left out.
+    The texts are the first by a hash of their key, or of the text if that is NULL. Rows without a label or text are left out.
     """
     ship_package(labelled.sparkSession)
     vocabulary = Vocabulary(model_path)
     shared = labelled.sparkSession.sparkContext.broadcast(vocabulary)
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(key).cast("string").alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
+        F.coalesce(F.col(key).cast("string"), F.sha2(F.col(text).cast("string"), 256)).alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     # Count the keys of each language by the length of their hash: few are short, and the shortest
     # lengths that hold enough keys leave little more than rows_per_language of them to rank.
     keys = rows.select("key", "lang", F.shiftrightunsigned(F.xxhash64("key"), 1).alias("hash")).withColumn("size", F.length(F.bin("hash")))

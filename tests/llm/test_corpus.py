@@ -103,6 +103,13 @@ def test_long_runs_of_foreign_letters_keep_the_language(spark):
     assert all(x["lang_pred"] == x["lang"] and 0.9 < x["score"] <= 1 for x in found)
 
 
+def test_languages_are_learned_from_texts_without_an_id(spark):
+    # Made-up labelled sentences.
+    rows = [(None, f"the house and water {'of ' * i}", "en") for i in range(30)] + [(i, f"der haus und wasser {'von ' * i}", "de") for i in range(30)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), PIECES, rows_per_language=20)
+    assert model.languages == ["de", "en"]
+
+
 def test_all_segmentations_are_summed():
     vocabulary = language_id.Vocabulary(PIECES)
     chance = np.random.default_rng(1).random((len(vocabulary.pieces) + 1, 1))
