@@ -28,11 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once. Rows without an id stay."""
-    groups = stored(shingle_join.shingle_groups(docs), "groups").where("doc_id IS NOT NULL")
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    kept = keep_keys(docs, copies, "doc_id", "left_anti")
-    return keep_keys(kept, repeated, "doc_id", "left_anti").union(keep_keys(kept, repeated, "doc_id").dropDuplicates(["doc_id"]))
+    # Different documents may share an id, so rows are told apart by a number of their own.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = shingle_join.shingle_groups(rows, key="_row").select("_row", "component_id")
+    members = stored(groups.join(rows.where("doc_id IS NOT NULL").select("_row", "doc_id"), "_row"), "groups")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    copies = stored(members.select("_row").join(first, "_row", "left_anti"), "copies")
+    return keep_keys(rows, copies, "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

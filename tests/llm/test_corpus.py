@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import (edited_counts, flat_text, language_id, lattice_dedup, license_scan, main_text, mixing, piece_tokens, pivot_search,
                            shingle_join, training_shards)
 from salesmart.llm.tables import components
@@ -58,6 +59,13 @@ def test_shingle_groups_match_brute_force(docs):
     assert found == brute_groups(docs.select("doc_id", "text").collect())
 
 
+def test_documents_that_share_an_id_stay(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, long), (1, "quite another text under the same id"), (2, long + " end"), (2, "a third text of its own"), (3, long), (3, long), (None, long)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[3], rows[6]], key=str)
+
+
 def test_components_follow_long_chains(spark):
     order = random.Random(2).sample(range(200), 200)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501)], "a long, b long")
