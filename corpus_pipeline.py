@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from salesmart.llm import language_id, mixing, piece_tokens, queries, shingle_join
 from salesmart.llm.tables import keep_keys, stored
 
-# A text whose best language is less likely than this against the others is no running text.
-LEAST_SCORE = 0.5
+# A text in which fewer words than this share are likely in any language is no running text.
+LEAST_LIKELY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language can't be told. Without any labels all stay."""
+    """Drop documents without letters and those whose words fit no language. Without any labels all stay."""
     model = language_id.train(docs, queries.tokenizer_file(queries.PIECE_MODEL))
     if not model.languages:
         return docs
-    found = language_id.predict(docs, model, names=("_found_lang", "_found_score"))
-    return found.where((F.col("_found_lang") != language_id.UNDETERMINED) & (F.col("_found_score") >= LEAST_SCORE)).select(docs.columns)
+    found = language_id.predict(docs, model, names=("_found_lang", "_found_score", "_found_likely"))
+    return found.where((F.col("_found_lang") != language_id.UNDETERMINED) & (F.col("_found_likely") >= LEAST_LIKELY)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ WORD_START = ord("▁")
 # Expected pieces fewer than this count as this many, so no piece is impossible.
 SMOOTHING = 0.05
 UNKNOWN_LETTER = 1e-7
+# A word whose letters have a smaller chance than this on average, under every language, is likely none.
+WORD_LETTER = 1e-3
 
 
 class Vocabulary:
@@ -163,14 +165,14 @@ class LanguageModel:
     languages: list[str]
     chances: np.ndarray  # pieces by languages
 
-    def score(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of each text's likeliest language, -1 without a letter, and its posterior."""
+    def score(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of each text's likeliest language, -1 without a letter, its posterior, and the share of likely words."""
         codes, starts, ends, first = self.vocabulary.words(offsets, data)
         texts = len(offsets) - 1
-        best, score = np.full(texts, -1), np.zeros(texts)
+        best, score, likely = np.full(texts, -1), np.zeros(texts), np.zeros(texts)
         some = np.flatnonzero(np.diff(first))
         if not len(some) or not self.languages:
-            return best, score
+            return best, score, likely
         which, keys = pd.factorize(span_hashes(codes.astype(np.uint64), starts, ends))
         distinct = np.empty(len(keys), np.int64)
         distinct[which] = np.arange(len(which))
@@ -179,7 +181,9 @@ class LanguageModel:
         total = np.add.reduceat(words[which], first[some], axis=0)
         best[some] = total.argmax(axis=1)
         score[some] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-        return best, score
+        fits = words.max(axis=1) >= np.log(WORD_LETTER) * x.depth[x.last]
+        likely[some] = np.add.reduceat(fits[which].astype(float), first[some]) / np.diff(first)[some]
+        return best, score, likely
 
 
 def train(labelled: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -227,8 +231,8 @@ def train(labelled: DataFrame, model_path: str, key: str = "doc_id", text: str =
     return LanguageModel(vocabulary, [k for k, _ in found], np.array([v for _, v in found]).T)
 
 
-def predict(df: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
-    """``df``'s rows and columns with two more, ``names``: the language and its posterior probability.
+def predict(df: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, ...] = ("lang_pred", "score")) -> DataFrame:
+    """``df``'s rows and columns with more, ``names``: the language, its posterior probability and, if named, the share of likely words.
 
     Columns of ``df`` that have these names are replaced.
 
@@ -242,13 +246,13 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text", names: tupl
         labels = np.array([*shared.value.languages, UNDETERMINED], object)
         for column in columns:
             found = [shared.value.score(offsets, data) for _, _, offsets, data in blocks(pa.array(column, pa.string()))]
-            best, score = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0))
-            yield pd.DataFrame({"lang_pred": labels[best], "score": score})
+            best, score, likely = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0), np.empty(0))
+            yield pd.DataFrame({"lang_pred": labels[best], "score": score, "likely": likely})
 
-    score = F.pandas_udf(run, "lang_pred string, score double")
+    score = F.pandas_udf(run, "lang_pred string, score double, likely double")
     others = [df[c] for c in df.columns if c not in names]
     found = df.select(*others, score(df[text].cast("string")).alias("_language"))
-    return found.withColumns({names[0]: F.col("_language.lang_pred"), names[1]: F.col("_language.score")}).drop("_language")
+    return found.withColumns({n: F.col(f"_language.{f}") for n, f in zip(names, ("lang_pred", "score", "likely"))}).drop("_language")
 
 
 def is_held_out(key: str = "doc_id") -> Column:

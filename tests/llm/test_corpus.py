@@ -66,6 +66,16 @@ def test_documents_that_share_an_id_stay(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[3], rows[6]], key=str)
 
 
+def test_short_texts_of_several_languages_stay(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(PIECES))
+    # Made-up sentences: the names occur in all four languages alike.
+    words = {"en": "the house and with water", "de": "der haus und mit wasser", "es": "la casa y con agua", "fr": "le maison et avec eau"}
+    rows = [(10 * i + n, f"{text} paris menu " * 20, lang) for i, (lang, text) in enumerate(words.items()) for n in range(10)]
+    rows += [(100, "Paris.", None), (101, "Menu", None), (102, "xqzjv kqxwz zzxqj vvkxq", None), (103, "12 !", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"] for r in kept.collect() if r["doc_id"] >= 100} == {100, 101}
+
+
 def test_components_follow_long_chains(spark):
     order = random.Random(2).sample(range(200), 200)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501)], "a long, b long")
