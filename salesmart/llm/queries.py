@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (edited_counts, language_id, lattice_dedup, license_scan, main_text, mixing, piece_tokens, pivot_search, shingle_join,
+from salesmart.llm import (digest_runs, edited_counts, language_id, lattice_dedup, license_scan, main_text, mixing, piece_tokens, pivot_search, shingle_join,
                            training_shards)
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -82,3 +82,8 @@ def counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and where."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all that have the same text but for white space."""
+    return digest_runs.duplicate_texts(_table(spark, data_dir, "documents"))
