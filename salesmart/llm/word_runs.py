@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from salesmart.session import ship_package
 
 GRAM = 8  # words that must occur twice in a text before it is searched
+TOGETHER = 1 << 15  # words searched at once, unless one text has more
 RESULT = "n_runs long, start long, length long, period long, exponent_milli long, runs_sha256 string, collapsed_sha256 string"
 
 
@@ -135,32 +136,63 @@ def periodic_runs(words: np.ndarray, least: int = 24) -> np.ndarray:
     return found[np.r_[True, (found[1:, :2] != found[:-1, :2]).any(axis=1)]] if len(found) else found
 
 
-def text_runs(words: list[bytes], least: int = 24) -> np.ndarray:
-    """The runs of a list of words, as ``periodic_runs`` returns them.
+def _repeated_stretches(words: list[bytes], least: int) -> Iterator[tuple[int, int]]:
+    """Where every few neighbouring words occur twice; all runs lie within such stretches.
 
-    In a run, every ``GRAM`` neighbouring words occur twice, so only stretches of such
-    words are searched. Two different groups of words with equal hashes only add to them.
+    Different words with equal hashes can only add stretches.
     """
     gram = min(GRAM, max(1, least // 3))
+    count = len(words) - gram + 1
     if len(words) < least:
-        return np.empty((0, 3), np.int64)
+        return
     hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    count = len(words) - gram + 1
     grams = np.zeros(count, np.uint64)
     for i in range(gram):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + count]
     order = np.argsort(grams)
     same = grams[order[1:]] == grams[order[:-1]]
+    if not same.any():
+        return
     twice = np.zeros(count + 2, bool)
     twice[order[1:][same] + 1] = twice[order[:-1][same] + 1] = True
-    starts, ends = np.flatnonzero(np.diff(twice.view(np.int8))).reshape(-1, 2).T
-    found = []
-    for a, b in zip(starts, ends + gram - 1):
-        if b - a >= least:
-            numbers: dict[bytes, int] = {}
-            runs = periodic_runs(np.array([numbers.setdefault(w, len(numbers)) for w in words[a:b]]), least)
-            found.append(runs + [a, 0, 0])
-    return np.concatenate(found) if found else np.empty((0, 3), np.int64)
+    for a, b in np.flatnonzero(twice[1:] != twice[:-1]).reshape(-1, 2).tolist():
+        if b + gram - 1 - a >= least:
+            yield a, b + gram - 1
+
+
+def text_runs(texts: list[list[bytes]], least: int = 24) -> list[np.ndarray]:
+    """The runs of each list of words, as ``periodic_runs`` returns them.
+
+    Stretches of many texts are searched together, each with numbers of its own for its
+    words and parted by a number that occurs once.
+    """
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    numbers: list[int] = []
+    places: list[tuple[int, int, int]] = []  # where a stretch begins here, its text, and where it begins there
+
+    def search() -> None:
+        runs = periodic_runs(np.array(numbers), least)
+        begins = [p[0] for p in places]
+        cuts = np.searchsorted(runs[:, 0], [*begins, len(numbers)])
+        for (begin, text, start), a, b in zip(places, cuts[:-1], cuts[1:]):
+            if b > a:
+                found[text].append(runs[a:b] + [start - begin, 0, 0])
+        numbers.clear()
+        places.clear()
+
+    used = 0
+    for text, words in enumerate(texts):
+        for a, b in _repeated_stretches(words, least):
+            places.append((len(numbers), text, a))
+            own: dict[bytes, int] = {}
+            numbers += [own.setdefault(w, used + len(own)) for w in words[a:b]]
+            used += len(own) + 1
+            numbers.append(used - 1)
+            if len(numbers) >= TOGETHER:
+                search()
+    if places:
+        search()
+    return [np.concatenate(f) if f else np.empty((0, 3), np.int64) for f in found]
 
 
 def collapse(words: list[bytes], runs: np.ndarray) -> list[bytes]:
@@ -188,7 +220,8 @@ def collapse_runs(df: DataFrame, text: str = "text", least: int = 24) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             i = batch.schema.get_field_index(text)
-            kept = [b" ".join(collapse(words, text_runs(words, least))) for words in map(bytes.split, _texts(batch.column(i)))]
+            texts = list(map(bytes.split, _texts(batch.column(i))))
+            kept = [b" ".join(collapse(words, runs)) for words, runs in zip(texts, text_runs(texts, least))]
             column = pa.array(kept, pa.binary(), mask=batch.column(i).is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
             yield batch.set_column(i, text, column)
 
@@ -210,8 +243,8 @@ def describe_runs(df: DataFrame, key: str = "doc_id", text: str = "text", least:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for words in map(bytes.split, _texts(batch.column(1))):
-                runs = text_runs(words, least)
+            texts = list(map(bytes.split, _texts(batch.column(1))))
+            for words, runs in zip(texts, text_runs(texts, least)):
                 lines = "".join(f"{s},{n},{q}\n" for s, n, q in runs.tolist())
                 best = max(runs.tolist(), key=lambda r: (Fraction(r[1], r[2]), -r[0], -r[2]), default=(None, None, None))
                 out.append((len(runs), *best, best[1] * 1000 // best[2] if len(runs) else None,

@@ -128,13 +128,14 @@ def made_words(r):
     return words
 
 
-def test_runs_match_brute_force():
-    r = random.Random(5)
-    for _ in range(400):
-        words, least = made_words(r), r.choice([3, 6, 24])
-        expected = brute_runs(words, least)
-        assert list(map(tuple, word_runs.periodic_runs(np.array(words), least).tolist())) == expected
-        assert list(map(tuple, word_runs.text_runs([b"%d" % w for w in words], least).tolist())) == expected
+@pytest.mark.parametrize("least", [3, 6, 24])
+def test_runs_match_brute_force(least):
+    r = random.Random(least)
+    texts = [made_words(r) for _ in range(200)] + [[]]
+    expected = [brute_runs(words, least) for words in texts]
+    assert [list(map(tuple, word_runs.periodic_runs(np.array(words), least).tolist())) for words in texts] == expected
+    together = word_runs.text_runs([[b"%d" % w for w in words] for words in texts], least)
+    assert [list(map(tuple, runs.tolist())) for runs in together] == expected
 
 
 def test_described_runs_and_collapsed_texts(spark):
