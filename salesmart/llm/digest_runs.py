@@ -45,7 +45,7 @@ def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] = differs if i == 0 else new[1:] | differs
         first = np.flatnonzero(new)
         merged = table.take(first)
-        merged = merged.set_column(table.schema.get_field_index("n"), "n", pa.array(np.add.reduceat(table["n"].to_numpy(), first)))
+        merged = merged.set_column(table.schema.get_field_index("n"), table.schema.field("n"), pa.array(np.add.reduceat(table["n"].to_numpy(), first)))
         *done, held = merged.slice(0, len(first) - 1).to_batches() + merged.slice(len(first) - 1).combine_chunks().to_batches()
         yield from done
     if held is not None:

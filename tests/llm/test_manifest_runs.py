@@ -103,6 +103,12 @@ def test_exact_duplicates_over_many_partitions_and_none(spark, docs):
     assert digest_runs.duplicate_texts(docs.where("false")).collect() == []
 
 
+def test_exact_duplicates_across_arrow_batches(spark):
+    few = spark.range(0, 30000, 1, 2).select(F.col("id").alias("doc_id"), (F.col("id") % 12000).cast("string").alias("text"))
+    found = digest_runs.duplicate_texts(few)
+    assert found.where("kept").agg(F.count("*"), F.sum("group_size"), F.max("keep_id")).first()[:] == (12000, 30000, 11999)
+
+
 # ------------------------------------------------------------------ periodic runs
 
 
