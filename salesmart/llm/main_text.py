@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -60,20 +61,39 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.words, self.parents, self.pieces = ["html"], [set()], [-1], []
-        self.open = [0]
+        self.open = [0]  # the open elements, which of them are blocks, and how many there are of each tag
+        self.open_blocks: list[int] = []
+        self.open_tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip a comment up to its end, or the page's, and any other ``<!`` up to the next ``>``."""
+        comment = self.rawdata.startswith("<!--", i)
+        if comment and (short := re.compile("<!---?>").match(self.rawdata, i)):
+            return short.end()
+        end = self.rawdata.find("-->" if comment else ">", i + (4 if comment else 2))
+        return len(self.rawdata) if end < 0 else end + (3 if comment else 1)
+
+    parse_comment = parse_html_declaration
+
+    def end_from(self, at: int) -> None:
+        """Close the open elements from the given place on."""
+        self.open_tags.subtract(self.tags[n] for n in self.open[at:])
+        del self.open[at:]
+        while self.open_blocks and self.open_blocks[-1] >= at:
+            self.open_blocks.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
         if tag == "body" or (self.tags[self.open[-1]] == "head" and tag not in IN_HEAD):
             self.handle_endtag("head")
         while len(self.open) > 1:
-            block = next((n for n in range(len(self.open) - 1, 0, -1) if self.tags[self.open[n]] not in INLINE), 0)
+            block = self.open_blocks[-1] if self.open_blocks else 0
             if tag not in ENDS.get(self.tags[self.open[block]], ()):
                 break
-            del self.open[block:]
+            self.end_from(block)
         words = {w for name, value in attrs if name in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())}
         self.tags.append(tag)
         self.words.append(words)
@@ -83,14 +103,17 @@ class Page(HTMLParser):
         elif tag == "br":
             self.pieces.append((self.open[-1], " "))
         if tag not in VOID:
+            if tag not in INLINE:
+                self.open_blocks.append(len(self.open))
+            self.open_tags[tag] += 1
             self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((n for n in range(len(self.open) - 1, 0, -1) if self.tags[self.open[n]] == tag), 0)
-        if at:
-            if any(self.tags[n] not in INLINE for n in self.open[at:]):
+        if self.open_tags[tag]:
+            at = next(n for n in range(len(self.open) - 1, 0, -1) if self.tags[self.open[n]] == tag)
+            if self.open_blocks and self.open_blocks[-1] >= at:
                 self.pieces.append((-1, ""))
-            del self.open[at:]
+            self.end_from(at)
 
     def handle_data(self, data: str) -> None:
         if self.tags[self.open[-1]] == "head" and data.strip():
@@ -246,7 +269,12 @@ def chances(trees: list[tuple[float, np.ndarray]], x: np.ndarray) -> np.ndarray:
 
 
 def extract_main_text(df: DataFrame, html: str = "html", trees: list[tuple[float, np.ndarray]] | None = None) -> DataFrame:
-    """``df`` without ``html``, with ``text``: a line for each block of the article; empty for a NULL page or if there is none."""
+    """``df`` without ``html``, with ``text``: a line for each block of the article; empty for a NULL page or if there is none.
+
+    A column of ``df`` named ``text`` is replaced. Markup may be broken in any way: unclosed
+    elements end with the page, an unclosed comment hides the rest of it, and the time
+    grows with the page's length.
+    """
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(trees or fit_trees(spark))

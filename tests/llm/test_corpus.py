@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -207,6 +208,24 @@ def test_text_ends_an_open_head():
     assert page.parents[page.tags.index("p")] == 0 and page.tags[page.parents[page.tags.index("noscript")]] == "head"
 
 
+@pytest.mark.parametrize("markup, text", [
+    ("<![foo[x]]>", ""), ("<![ ", ""), ("<![endif]-->", ""), ("<!--[if !IE]>-->", ""), ("<!-->", ""), ("<!DOCTYPE x [<!ENTITY a>", ""), ("<?php x ?>", ""), ("<!-- never closed", None)])
+def test_broken_markup_leaves_no_trace(markup, text):
+    page = main_text.Page(f"<p>One.</p>{markup}<p>Two.</p>")
+    assert [data for at, data in page.pieces if data.strip()] == (["One."] if text is None else ["One.", "Two."])
+
+
+def test_unclosed_and_unmatched_tags_take_linear_time(spark):
+    pages = [("<span>x" * 100_000,), ("<b>" + "</i>x" * 100_000,), ("<div>x" * 100_000,), ("<p>x<b>" * 50_000,), ("<" * 100_000,), ("<!-" * 100_000,)]
+    start = time.monotonic()
+    for (html,) in pages:
+        page = main_text.Page(html)
+        assert len(page.features()[0]) <= 100_001
+    assert time.monotonic() - start < 60
+    df = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_main_text(df, trees=[(1.0, np.zeros((1, 5)))]).collect() == []
+
+
 def test_training_shards_hold_every_token_once(spark, docs):
     rows = training_shards.write_training_shards(docs, RANKS, length=64, per_shard=50).orderBy("slot").collect()
     with open(RANKS, "rb") as file:
