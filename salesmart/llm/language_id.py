@@ -26,6 +26,7 @@ from salesmart.session import ship_package
 
 LONGEST = 48
 UNDETERMINED = "und"
+SCORED_BYTES = 1 << 20  # of text scored at once; memory follows this size
 WORD_START = ord("▁")
 # Expected pieces fewer than this count as this many, so no piece is impossible.
 SMOOTHING = 0.05
@@ -242,17 +243,19 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text", names: tupl
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    def run(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kept = [c for c in df.columns if c not in names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.array([*shared.value.languages, UNDETERMINED], object)
-        for column in columns:
-            found = [shared.value.score(offsets, data) for _, _, offsets, data in blocks(pa.array(column, pa.string()))]
-            best, score, likely = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0), np.empty(0))
-            yield pd.DataFrame({"lang_pred": labels[best], "score": score, "likely": likely})
-
-    score = F.pandas_udf(run, "lang_pred string, score double, likely double")
-    others = [df[c] for c in df.columns if c not in names]
-    found = df.select(*others, score(df[text].cast("string")).alias("_language"))
-    return found.withColumns({n: F.col(f"_language.{f}") for n, f in zip(names, ("lang_pred", "score", "likely"))}).drop("_language")
+        for batch in batches:
+            for row, stop, offsets, data in blocks(batch.column(len(kept)), SCORED_BYTES):
+                best, score, likely = shared.value.score(offsets, data)
+                found = [pa.array(labels[best], pa.string()), pa.array(score), pa.array(likely)][:len(names)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, stop - row).columns[:-1], *found], [*kept, *names])
+
+    kinds = dict(zip(names, ("string", "double", "double")))
+    schema = df.select(*[df[c] for c in kept], *[F.lit(None).cast(t).alias(n) for n, t in kinds.items()]).schema
+    return df.select(*[df[c] for c in kept], df[text].cast("string").alias("_text_to_score")).mapInArrow(run, schema)
 
 
 def is_held_out(key: str = "doc_id") -> Column:
