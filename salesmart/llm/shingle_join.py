@@ -20,6 +20,7 @@ the order a little, never the result, and frequent shingles stand out at any sca
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.flat_text import blocks, mix, span_hashes
+from salesmart.llm.flat_text import BLOCK_BYTES, blocks, mix, span_hashes
 from salesmart.llm.tables import components, keep_keys, sized, stored
 from salesmart.session import ship_package
 
@@ -138,6 +139,39 @@ def _set_table(docs: DataFrame, words: int, pick: Callable) -> DataFrame:
     return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, n long, tokens array<long>, parts array<int>")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``(key, text)`` with compressed texts. They take a fraction of the space of their shingles' hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [zlib.compress(t.as_py() or b"") for t in batch.column(1).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["key", "text"])
+
+    return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, text binary")
+
+
+def _alike(words: int, p: int, q: int) -> Callable:
+    """Of pairs ``(a, b, x, y)`` with packed texts, the keys of those whose whole sets are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = np.zeros(batch.num_rows, bool)
+            texts = [[zlib.decompress(t.as_py()) for t in batch.column(i)] for i in (2, 3)]
+            ends = np.cumsum([len(x) + len(y) for x, y in zip(*texts)])
+            row = 0
+            while row < batch.num_rows:
+                stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + BLOCK_BYTES, side="right")))
+                both = [t for pair in zip(texts[0][row:stop], texts[1][row:stop]) for t in pair]
+                found, first = shingle_sets(np.cumsum([0, *map(len, both)]), np.frombuffer(b"".join(both), np.uint8), words)
+                for i in range(stop - row):
+                    a, b, c = first[2 * i:2 * i + 3]
+                    kept[row + i] = (p + q) * len(np.intersect1d(found[a:b], found[b:c], assume_unique=True)) >= p * (c - a)
+                row = stop
+            yield batch.select([0, 1]).filter(pa.array(kept))
+
+    return run
+
+
 def _leaders(links: DataFrame) -> DataFrame:
     """``(node, label)`` along at most two links ``a`` to ``b``, of which each ``a`` has one.
 
@@ -184,9 +218,6 @@ def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
     enough = lambda overlap: (p + q) * overlap >= p * (F.col("n") + F.col("m"))
     fits = (q * F.least("n", "m") >= p * F.greatest("n", "m")) & enough(F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")))
 
-    def whole(texts: DataFrame) -> DataFrame:
-        return _set_table(texts, words, lambda found: found).select("key", "tokens")
-
     def similar(pairs: DataFrame) -> DataFrame:
         """Pairs ``(a, b)`` of classes whose whole sets are similar enough."""
         parts = prefixes.select("key", "parts")
@@ -194,11 +225,11 @@ def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
         room = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
         near = stored(near.where(enough(room)).select("a", "b", "n", "m"), "shingle-pairs")
         others = stored(near.select(F.col("b").alias("key")).distinct(), "shingle-others")
-        others = stored(whole(keep_keys(docs, others, "key")).withColumnsRenamed({"key": "b", "tokens": "y"}), "shingle-whole")
-        row_bytes = 32 + 8 * (others.agg(F.avg(F.size("y"))).first()[0] or 0)
-        members = whole(keep_keys(docs, stored(near.select(F.col("a").alias("key")).distinct(), "shingle-members"), "key"))
-        both = members.withColumnsRenamed({"key": "a", "tokens": "x"}).join(sized(near, 48), "a").join(sized(others, row_bytes), "b")
-        return both.where(enough(F.size(F.array_intersect("x", "y")))).select("a", "b")
+        others = stored(_packed(keep_keys(docs, others, "key")).withColumnsRenamed({"key": "b", "text": "y"}), "shingle-texts")
+        row_bytes = 32 + (others.agg(F.avg(F.octet_length("y"))).first()[0] or 0)
+        members = _packed(keep_keys(docs, stored(near.select(F.col("a").alias("key")).distinct(), "shingle-members"), "key"))
+        both = members.withColumnsRenamed({"key": "a", "text": "x"}).join(sized(near.select("a", "b"), 32), "a").join(sized(others, row_bytes), "b")
+        return both.select("a", "b", "x", "y").mapInArrow(_alike(words, p, q), f"a {kind}, b {kind}")
 
     # First pass: each document and the member that leads most of its shingles' lists.
     led = (keep_keys(shared, hubs, "token", "inner").where(fits & (F.col("key") != F.col("hub"))).groupBy("key", "hub", "n", "m").agg(F.count(F.lit(1)).alias("lists"))
