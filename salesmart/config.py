@@ -25,6 +25,9 @@ class Sources:
 
     Formats are ``parquet``, ``json`` (one record a line), ``json_documents`` (one
     array a file), ``csv`` and ``xlsx``; the last three find columns by raw header.
+
+    With ``open_schema``, files may lack declared columns and bring new ones, which reach
+    the tables of every layer; the stored bronze tables then take on the new columns.
     """
 
     orders: str
@@ -34,6 +37,7 @@ class Sources:
     products_format: str = "parquet"
     customers_format: str = "parquet"
     orders_root: str | None = None
+    open_schema: bool = False
 
 
 @dataclass(frozen=True)

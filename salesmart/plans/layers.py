@@ -19,16 +19,24 @@ from salesmart.sources.files import read_json_files
 from salesmart.sources.raw_files import READERS
 
 
-def read_source(spark: SparkSession, path: str, fmt: str, schema, root: str | None = None) -> DataFrame:
-    """Read one raw input with its declared schema."""
+def _with_new(schema, found):
+    """``schema`` and the fields of ``found`` that it lacks."""
+    names = {n.lower() for n in schema.fieldNames()}
+    return type(schema)([*schema.fields, *[f for f in found.fields if f.name.lower() not in names]])
+
+
+def read_source(spark: SparkSession, path: str, fmt: str, schema, root: str | None = None, open_schema: bool = False) -> DataFrame:
+    """Read one raw input with its declared schema; with ``open_schema``, the columns it doesn't declare follow."""
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(_with_new(schema, spark.read.option("mergeSchema", True).parquet(path).schema) if open_schema else schema).parquet(path)
     if fmt == "json":
+        if open_schema:
+            schema = _with_new(schema, spark.read.option("recursiveFileLookup", True).json(path).schema)
         declared = type(schema)([f for f in schema.fields if f.name != "source_file"])
         rows = read_json_files(spark, path, declared, root=root or path)
         return rows.select(*schema.fieldNames())
     if fmt in READERS:
-        return READERS[fmt](spark, path, schema, root)[0]
+        return READERS[fmt](spark, path, schema, root, open_schema)[0]
     raise ValueError(f"unsupported source format {fmt!r}")
 
 
@@ -40,7 +48,8 @@ def rejected_files(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     out = spark.createDataFrame([], "source_file string, reason string")
     for path, fmt, schema in inputs:
         if fmt in READERS:
-            out = out.unionByName(READERS[fmt](spark, path, schema)[1])
+            # Which JSON documents are whole doesn't depend on their columns.
+            out = out.unionByName(READERS[fmt](spark, path, schema, open_schema=s.open_schema and fmt != "json_documents")[1])
     return out
 
 
@@ -68,17 +77,17 @@ class Layers:
     @cached_property
     def order_rows(self) -> DataFrame:
         s = self.config.sources
-        return read_source(self.spark, s.orders, s.orders_format, schemas.ORDER_ROWS, s.orders_root)
+        return read_source(self.spark, s.orders, s.orders_format, schemas.ORDER_ROWS, s.orders_root, s.open_schema)
 
     @cached_property
     def product_rows(self) -> DataFrame:
         s = self.config.sources
-        return read_source(self.spark, s.products, s.products_format, schemas.PRODUCT_ROWS)
+        return read_source(self.spark, s.products, s.products_format, schemas.PRODUCT_ROWS, open_schema=s.open_schema)
 
     @cached_property
     def customer_rows(self) -> DataFrame:
         s = self.config.sources
-        return read_source(self.spark, s.customers, s.customers_format, schemas.CUSTOMER_ROWS)
+        return read_source(self.spark, s.customers, s.customers_format, schemas.CUSTOMER_ROWS, open_schema=s.open_schema)
 
     @cached_property
     def bronze_orders(self) -> DataFrame:

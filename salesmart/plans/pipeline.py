@@ -33,11 +33,16 @@ def land(spark: SparkSession, config: PipelineConfig, table: str) -> DataFrame:
     config = config.with_run_time()
     layers = Layers(spark, config)
     store = TableStore(spark, config.warehouse, config.database)
-    return store.overwrite(getattr(config.tables, table), getattr(layers, table))
+    return _write_bronze(config, store)(getattr(config.tables, table), getattr(layers, table))
+
+
+def _write_bronze(config: PipelineConfig, store: TableStore):
+    """How bronze tables are replaced: with new columns if the sources may bring some, else only with the same ones."""
+    return store.replace if config.sources.open_schema else store.overwrite
 
 
 def run_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
-    """Land orders, products and customers; reject a run whose columns differ from the stored tables.
+    """Land orders, products and customers; reject a run whose columns differ from the stored tables, unless the schema is open.
 
     Raw files that can't be read are listed in the table ``rejected_files``.
     """
@@ -45,9 +50,10 @@ def run_bronze(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     layers = Layers(spark, config)
     store = TableStore(spark, config.warehouse, config.database)
     t = config.tables
-    store.overwrite(t.bronze_orders, layers.bronze_orders)
-    store.overwrite(t.bronze_products, layers.bronze_products)
-    store.overwrite(t.bronze_customers, layers.bronze_customers)
+    write = _write_bronze(config, store)
+    write(t.bronze_orders, layers.bronze_orders)
+    write(t.bronze_products, layers.bronze_products)
+    write(t.bronze_customers, layers.bronze_customers)
     if {config.sources.orders_format, config.sources.products_format, config.sources.customers_format} & set(READERS):
         store.replace(t.rejected_files, rejected_files(spark, config))
     return row_counts(

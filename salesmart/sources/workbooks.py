@@ -208,10 +208,8 @@ def _decode_partition(batches):
 
     columns = SHEET_CELLS.fieldNames()
     for batch in batches:
-        rows = []
         for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(_decode_workbook(path, content))
-        yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(_decode_workbook(path, content), columns=columns)
 
 
 def read_xlsx_cells(spark: SparkSession, path: str, glob: str = "*.xlsx", root: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from salesmart.config import PipelineConfig
 from salesmart.plans import pipeline
 from salesmart.session import scratch_dir
+from salesmart.sinks.tables import TableStore
 from salesmart.sources import schemas
+from salesmart.sources.raw_files import read_csv_by_header
 from test_sources import build_workbook, local
 
 
@@ -58,3 +60,37 @@ def test_all_layers_from_raw_files(spark, raw):
     assert sorted(map(tuple, profit.collect()), key=str) == [(2020, "Ann", "Furniture", 1.01), (2020, None, "Technology", None)]
     rejected = spark.table(f"{database}.rejected_files").collect()
     assert [os.path.basename(r.source_file) for r in rejected] == ["cut.json"]
+
+
+def test_files_with_new_and_missing_columns(spark, raw):
+    order = {"Order ID": "ORD-3", "Row ID": 3, "Customer ID": "007", "Product ID": "P-3", "Order Date": "2/2/2021"}
+    for name, new in {"c": {"Packs": 2, "Gift": True, "Code": 7, "Year": 1}, "d": {"Packs": 1.5, "Gift": None, "Code": "x1"}}.items():
+        with open(f"{raw}/orders/{name}.json", "w") as f:
+            json.dump([order | {"Order ID": f"ORD-{name}"} | new], f)
+    with open(f"{raw}/products/wide.csv", "w") as f:
+        f.write("Supplier,Note,Product Name,Rank,Product ID,Category,More,Even More\n007,,Lamp,1,P-3,Furniture,a,b\n")
+    with open(f"{raw}/products/no_key.csv", "w") as f:
+        f.write("Supplier,Category\nx,y\n")
+    sources = {"orders": f"{raw}/orders", "products": f"{raw}/products", "customers": f"{raw}/customers",
+               "orders_format": "json_documents", "products_format": "csv", "customers_format": "xlsx", "open_schema": True}
+    config = PipelineConfig.from_dict({"sources": sources, "warehouse": scratch_dir(spark, "warehouse")}).with_run_time()
+    pipeline.run_all_layers(spark, config)
+    store = TableStore(spark, config.warehouse)
+    gold = store.read("gold_orders")
+    assert {c: t for c, t in gold.dtypes if c in ("packs", "gift", "code", "landed_year", "year")} == {
+        "packs": "double", "gift": "boolean", "code": "string", "landed_year": "bigint", "year": "int"}
+    found = {r.order_id: (r.packs, r.gift, r.code, r.landed_year, r.year, r.category) for r in gold.collect()}
+    assert found["ORD-c"] == (2.0, True, "7", 1, 2021, "Furniture") and found["ORD-d"] == (1.5, None, "x1", None, 2021, "Furniture")
+    assert found["ORD-1"] == (None, None, None, None, 2020, "Furniture")
+    products = {r.product_id: r for r in store.read("silver_products").collect()}
+    assert (products["P-3"].supplier, products["P-3"].rank, products["P-3"].even_more, products["P-3"].product_state) == ("007", "1", "b", None)
+    assert products["P-1"].supplier is None and products["P-1"].product_name == 'Desk, "xl"'
+    rejected = {os.path.basename(r.source_file) for r in store.read("rejected_files").collect()}
+    assert rejected == {"cut.json", "no_key.csv"}
+
+
+def test_wider_files_land_without_an_open_schema(spark, raw):
+    with open(f"{raw}/products/wide.csv", "w") as f:
+        f.write("A,B,C,D,E,F,G,Product ID,Product Name,Category,Sub-Category,State,Unit Price\n1,2,3,4,5,6,7,P-9,Lamp,Furniture,Lamps,Ohio,$2\n")
+    rows, rejected = read_csv_by_header(spark, f"{raw}/products", schemas.PRODUCT_ROWS)
+    assert rows.where("product_id = 'P-9'").first().unit_price == "$2" and rows.count() == 3 and rejected.count() == 0
