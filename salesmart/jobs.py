@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from salesmart.config import landing_config
 from salesmart.functions import money
 from salesmart.operators import quality
-from salesmart.plans import analytics, audits, evolve, history, identity, order_lines, pipeline, refresh, reports, segments
+from salesmart.plans import analytics, audits, evolve, history, identity, line_changes, order_lines, pipeline, refresh, reports, segments
 from salesmart.plans.layers import Layers
 from salesmart.session import scratch_dir
 from salesmart.sinks.layout import write_clustered
 from salesmart.sinks.tables import TableStore
 from salesmart.sources import workbooks
 from salesmart.sources.files import read_landed
-from salesmart.streaming import feed
+from salesmart.streaming import feed, profit_upkeep
 from salesmart.streaming import jobs as streams
 
 
@@ -469,6 +469,18 @@ def customer_history_scd2(spark: SparkSession, landing_dir: str) -> DataFrame:
     return history.merge_customer_history(store, "customer_history", layers.customer_rows)
 
 
+def orders_with_customer_as_of(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver orders with the customer record that was valid on the order date."""
+    layers = _fact(spark, landing_dir, "as_of")
+    return history.orders_with_customer_as_of(layers.silver_orders, layers.customer_rows)
+
+
+def profit_after_order_edits(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Profit per order year and category before and after the order edits of the feed."""
+    layers = _fact(spark, landing_dir, "order_edits")
+    return line_changes.profit_after_edits(layers.order_rows, feed.parse_feed(read_landed(spark, landing_dir, "order_feed")), layers.silver_products)
+
+
 def upsert_order_lines_from_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
     _, store = open_run(spark, landing_dir, "order_lines")
     parsed = feed.parse_feed(read_landed(spark, landing_dir, "order_feed"))
@@ -538,6 +550,21 @@ def stream_category_running_totals(spark: SparkSession, landing_dir: str) -> Dat
     return store.read("feed_category_totals")
 
 
+def stream_late_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per arrival day, the messages of both feeds that a 72-hour watermark would drop."""
+    _, store = open_run(spark, landing_dir, "feed_late")
+    path = store.path("feed_messages")
+    streams.land_messages(streams.read_both_feeds(spark, landing_dir), path, f"{store.root}/_checkpoints/feed_late")
+    return streams.late_messages(spark.read.parquet(path))
+
+
+def stream_gold_profit_upkeep(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Gold profit at line grain, kept current by the edits of both feeds."""
+    layers, store = open_run(spark, landing_dir, "profit_upkeep")
+    upkeep = profit_upkeep.ProfitUpkeep(store, layers.order_rows, layers.silver_customers, layers.silver_products)
+    return profit_upkeep.keep_gold_profit(streams.read_both_feeds(spark, landing_dir), upkeep, f"{store.root}/_checkpoints/profit_upkeep")
+
+
 def stream_upsert_order_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     store, stream, ckpt = _stream_run(spark, landing_dir, "feed_upserts")
     rows = read_landed(spark, landing_dir, "order_rows")

@@ -9,7 +9,7 @@ import pytest
 from salesmart import jobs, steps
 from salesmart.plans import reference_sql
 
-INPUTS = ["order_rows", "order_feed", "customer_rows", "product_rows", "sheet_cells"]
+INPUTS = ["order_rows", "order_feed", "order_feed_backlog", "customer_rows", "product_rows", "sheet_cells"]
 
 
 def duck(folder):
