@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 22
+SMALL_BLOCK = 1 << 20  # for operators that need many bytes of memory for each byte of text
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -55,7 +56,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """
     global _powers, _inverses
     if len(_powers) <= len(values):
-        n = max(len(values) + 1, BLOCK_BYTES + 1)
+        n = max(len(values), SMALL_BLOCK) + 1
         inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
         _powers = np.cumprod(np.r_[np.uint64(1), np.full(n, _MULTIPLIER)])
         _inverses = np.cumprod(np.r_[np.uint64(1), np.full(n, inverse)])

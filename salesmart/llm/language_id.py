@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salesmart.llm.flat_text import HashTable, blocks, gather_spans, span_hashes
+from salesmart.llm.flat_text import SMALL_BLOCK, HashTable, blocks, gather_spans, span_hashes
 from salesmart.session import ship_package
 
 LONGEST = 48
 UNDETERMINED = "und"
-SCORED_BYTES = 1 << 20  # of text scored at once; memory follows this size
 WORD_START = ord("▁")
 # Expected pieces fewer than this count as this many, so no piece is impossible.
 SMOOTHING = 0.05
@@ -211,7 +210,7 @@ def train(labelled: DataFrame, model_path: str, key: str = "doc_id", text: str =
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).to_pylist()
-            for row, stop, offsets, data in blocks(batch.column(1)):
+            for row, stop, offsets, data in blocks(batch.column(1), SMALL_BLOCK):
                 codes, starts, ends, first = shared.value.words(offsets, data)
                 whole = codes.tobytes().decode("utf-32-le")
                 frame = pd.DataFrame({"lang": np.repeat(np.array(langs[row:stop], object), np.diff(first)),
@@ -248,7 +247,7 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text", names: tupl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch in batches:
-            for row, stop, offsets, data in blocks(batch.column(len(kept)), SCORED_BYTES):
+            for row, stop, offsets, data in blocks(batch.column(len(kept)), SMALL_BLOCK):
                 best, score, likely = shared.value.score(offsets, data)
                 found = [pa.array(labels[best], pa.string()), pa.array(score), pa.array(likely)][:len(names)]
                 yield pa.RecordBatch.from_arrays([*batch.slice(row, stop - row).columns[:-1], *found], [*kept, *names])

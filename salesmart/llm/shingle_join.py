@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.flat_text import BLOCK_BYTES, blocks, mix, span_hashes
+from salesmart.llm.flat_text import SMALL_BLOCK, blocks, mix, span_hashes
 from salesmart.llm.tables import components, keep_keys, sized, stored
 from salesmart.session import ship_package
 
@@ -82,7 +82,7 @@ def _summaries(words: int) -> Callable:
         kind = None
         for batch in batches:
             kind = batch.column(0).type
-            for row, stop, offsets, data in blocks(batch.column(1)):
+            for row, stop, offsets, data in blocks(batch.column(1), SMALL_BLOCK):
                 found, first = shingle_sets(offsets, data, words)
                 counts += np.bincount((found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
                 sums = [np.r_[np.uint64(0), np.cumsum(x)] for x in (found, mix(found ^ np.uint64(0x5851F42D4C957F2D)))]
@@ -125,7 +125,7 @@ def _set_table(docs: DataFrame, words: int, pick: Callable) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop, offsets, data in blocks(batch.column(1)):
+            for row, stop, offsets, data in blocks(batch.column(1), SMALL_BLOCK):
                 found, first = shingle_sets(offsets, data, words)
                 text = np.repeat(np.arange(stop - row), np.diff(first))
                 parts = np.bincount(text * PARTS + (found % np.uint64(PARTS)).astype(np.int64), minlength=(stop - row) * PARTS)
@@ -160,7 +160,7 @@ def _alike(words: int, p: int, q: int) -> Callable:
             ends = np.cumsum([len(x) + len(y) for x, y in zip(*texts)])
             row = 0
             while row < batch.num_rows:
-                stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + BLOCK_BYTES, side="right")))
+                stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SMALL_BLOCK, side="right")))
                 both = [t for pair in zip(texts[0][row:stop], texts[1][row:stop]) for t in pair]
                 found, first = shingle_sets(np.cumsum([0, *map(len, both)]), np.frombuffer(b"".join(both), np.uint8), words)
                 for i in range(stop - row):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.session import scratch_dir
 
 # Tables up to this size in memory are sent to every executor; larger ones are shuffled.
-BROADCAST_BYTES = 48 << 20
+BROADCAST_BYTES = 12 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
