@@ -519,20 +519,23 @@ def stream_ingest_order_feed(spark: SparkSession, landing_dir: str) -> DataFrame
 def stream_dedup_order_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
     store, stream, ckpt = _stream_run(spark, landing_dir, "feed_dedup")
     path = store.path("feed_first_deliveries")
-    streams.write_append(streams.dedup_deliveries(stream), path, ckpt)
-    return spark.read.schema(streams.ORDER_FEED).parquet(path)
+    streams.keep_first_deliveries(stream, path, ckpt)
+    return streams.read_batches(spark, path)
+
+
+def _final_windows(spark: SparkSession, landing_dir: str, purpose: str, aggregate) -> DataFrame:
+    """Run a windowed aggregate over all of the feed and return its windows, the last ones closed."""
+    store, stream, ckpt = _stream_run(spark, landing_dir, purpose)
+    streams.write_final_windows(stream, aggregate, store.path(purpose), ckpt, end_of_input=True)
+    return spark.read.schema(aggregate(stream).schema).parquet(store.path(purpose))
 
 
 def stream_profit_hourly(spark: SparkSession, landing_dir: str) -> DataFrame:
-    store, stream, ckpt = _stream_run(spark, landing_dir, "feed_hourly")
-    streams.write_keyed_updates(streams.hourly_profit(stream), store, "feed_profit_hourly", ["window_start"], ckpt)
-    return streams.read_keyed_updates(store, "feed_profit_hourly", ["window_start"])
+    return _final_windows(spark, landing_dir, "feed_profit_hourly", streams.hourly_profit)
 
 
 def stream_customer_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    store, stream, ckpt = _stream_run(spark, landing_dir, "feed_sessions")
-    streams.write_sessions(streams.customer_sessions(stream), store, "feed_customer_sessions", ckpt)
-    return streams.read_sessions(store, "feed_customer_sessions")
+    return _final_windows(spark, landing_dir, "feed_customer_sessions", streams.customer_sessions)
 
 
 def stream_feed_lateness(spark: SparkSession, landing_dir: str) -> DataFrame:

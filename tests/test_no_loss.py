@@ -48,6 +48,15 @@ def test_late_files_count_in_every_stream(spark, tmp_store):
     assert [(r["category"], r["messages"]) for r in tmp_store.read("totals").collect()] == [("Technology", 2)]
 
 
+def test_a_first_delivery_in_an_old_file_is_kept(spark):
+    folder, path, checkpoint = (scratch_dir(spark, x).removeprefix("file:") for x in ("old-feed", "old-kept", "old-checkpoint"))
+    for name, rows, age in [("new", [(1, 20, UPSERT), (2, 20, UPSERT)], 0), ("old", [(3, 3, UPSERT), (1, 20, UPSERT)], 30)]:
+        _deliver(spark, folder, name, rows, age)
+        jobs.keep_first_deliveries(jobs.read_feed_stream(spark, folder), path, checkpoint)
+    kept = spark.read.schema(ORDER_FEED).parquet(path)
+    assert sorted(r["offset_no"] for r in kept.collect()) == [1, 2, 3]
+
+
 def test_only_a_single_json_object_is_well_formed(spark):
     payloads = [UPSERT, "\t\n" + UPSERT, UPSERT + " x", UPSERT + UPSERT, UPSERT + "," + UPSERT, "[1]", UPSERT.replace('"ORD-1"', "17")]
     rows = spark.createDataFrame([(i, 0, i, dt.datetime(2024, 1, 1), p) for i, p in enumerate(payloads)],

@@ -58,16 +58,19 @@ def test_streams_in_several_batches_match_one_pass(spark, sf001):
 
     store = TableStore(spark, scratch_dir(spark, "multi-batch"))
     ckpt = f"{store.root}/_ckpt"
-    streams.write_keyed_updates(streams.hourly_profit(stream()), store, "hourly", ["window_start"], f"{ckpt}/h")
-    hourly = streams.read_keyed_updates(store, "hourly", ["window_start"])
-    assert same_rows(hourly, jobs.stream_profit_hourly(spark, sf001))
-
-    streams.write_sessions(streams.customer_sessions(stream()), store, "sessions", f"{ckpt}/s")
-    assert same_rows(streams.read_sessions(store, "sessions"), jobs.stream_customer_sessions(spark, sf001))
+    for name, aggregate, job in [("hourly", streams.hourly_profit, jobs.stream_profit_hourly), ("sessions", streams.customer_sessions, jobs.stream_customer_sessions)]:
+        path = store.path(name)
+        streams.write_final_windows(stream(), aggregate, path, f"{ckpt}/{name}")
+        early = spark.read.parquet(path).checkpoint()
+        streams.write_final_windows(stream(), aggregate, path, f"{ckpt}/{name}", end_of_input=True)
+        final = spark.read.parquet(path)
+        assert same_rows(final, job(spark, sf001))
+        # Windows written before the end were final, and none is written twice.
+        assert 0 < early.count() < final.count() and early.exceptAll(final).count() == 0
 
     kept = f"{store.root}/kept"
-    streams.write_append(streams.dedup_deliveries(stream()), kept, f"{ckpt}/d")
-    assert same_rows(spark.read.parquet(kept), jobs.stream_dedup_order_feed(spark, sf001))
+    streams.keep_first_deliveries(stream(), kept, f"{ckpt}/d")
+    assert same_rows(streams.read_batches(spark, kept), jobs.stream_dedup_order_feed(spark, sf001))
 
     rows = read_landed(spark, sf001, "order_rows")
     from salesmart.plans import history
