@@ -77,13 +77,22 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/salesmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Bytes of rows that travel to a Python worker at once. Spark's default of 64 MB takes several
+# times that in the worker and in the executor's buffers when rows hold long texts.
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_ARROW_BATCH, SMALL_ARROW_BATCH = "67108864b", "4m"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers (once per SparkContext).
 
     Jobs that run Python on the executors (workbook decoding, stateful stream
     operators) call this; it zips the installed package into the shared folder
-    and adds it with ``addPyFile``, which is how Spark ships Python code.
+    and adds it with ``addPyFile``, which is how Spark ships Python code. A session that
+    has Spark's default size of Arrow batches gets a smaller one.
     """
+    if spark.conf.get(ARROW_BATCH, None) == SPARK_ARROW_BATCH:
+        spark.conf.set(ARROW_BATCH, SMALL_ARROW_BATCH)
     sc = spark.sparkContext
     if getattr(sc, "_salesmart_shipped", False):
         return
