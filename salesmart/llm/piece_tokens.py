@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salesmart.llm.flat_text import HashTable, blocks, gather_spans, span_hashes
+from salesmart.llm.flat_text import SMALL_BLOCK, HashTable, blocks, gather_spans, span_hashes
 from salesmart.session import ship_package
 
 SPACE = "▁"
@@ -203,7 +203,7 @@ def _distinct(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
 def _encoded(batch: pa.RecordBatch, text: str, model: PieceModel, end: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, ids, offsets) by blocks of a batch."""
     column = batch.column(batch.schema.get_field_index(text))
-    for row, stop, offsets, data in blocks(column):
+    for row, stop, offsets, data in blocks(column, SMALL_BLOCK):
         ids, first = model.encode(offsets, data)
         if end:
             ids = np.insert(ids, first[1:], model.end_id)
