@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 22
-SMALL_BLOCK = 1 << 20  # for operators that need many bytes of memory for each byte of text
+SMALL_BLOCK = 1 << 18  # for operators that need many bytes of memory for each byte of text
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
