@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.config import landing_config
 from salesmart.functions import money
 from salesmart.operators import quality
-from salesmart.plans import analytics, audits, evolve, history, identity, line_changes, order_lines, pipeline, refresh, reports, segments
+from salesmart.plans import analytics, audits, evolve, history, identity, line_changes, monitoring, order_lines, pipeline, refresh, reports, segments
 from salesmart.plans.layers import Layers
 from salesmart.session import scratch_dir
 from salesmart.sinks.layout import write_clustered
@@ -428,6 +428,28 @@ def layer_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.layer_reconciliation(metrics)
 
 
+# ---------------------------------------------------------------- changes between runs
+
+
+def gold_order_changes(spark: SparkSession, landing_dir: str, since: str = "2023-01-01T00:00:00Z") -> DataFrame:
+    """Gold orders that rows landed or saved from ``since`` on add or change, and in which columns."""
+    later = _fact(spark, landing_dir, "order_changes")
+    old = F.lit(since).cast("timestamp")
+    earlier = Layers(spark, later.config, order_rows=later.order_rows.where(F.col("file_modified_at") < old), customer_rows=later.customer_rows.where(F.col("updated_at") < old))
+    return monitoring.order_changes(earlier.gold_orders, later.gold_orders)
+
+
+def order_value_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landing months whose amounts are spread differently from the month before."""
+    return monitoring.value_drift(read_landed(spark, landing_dir, "order_rows"))
+
+
+def customers_and_profit_by_year_span(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Store one summary per order year, then answer every span of years from the summaries."""
+    _, store = open_run(spark, landing_dir, "year_summaries")
+    return monitoring.year_spans(store.replace("year_summaries", monitoring.year_summaries(read_landed(spark, landing_dir, "order_rows"))))
+
+
 # ---------------------------------------------------------------- stored-table maintenance
 
 
