@@ -261,11 +261,11 @@ def orphan_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return analytics.customer_cohort_retention(_fact(spark, landing_dir, "cohorts").gold_orders)
+    return analytics.customer_cohort_retention(_fact(spark, landing_dir, "cohorts").silver_orders)
 
 
 def repeat_customer_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return analytics.repeat_customer_rate(_fact(spark, landing_dir, "repeat").gold_orders)
+    return analytics.repeat_customer_rate(_fact(spark, landing_dir, "repeat").silver_orders)
 
 
 def profit_outliers_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -282,7 +282,7 @@ def sample_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def rfm_customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return segments.rfm_segments(_fact(spark, landing_dir, "rfm").gold_orders)
+    return segments.rfm_segments(_fact(spark, landing_dir, "rfm").silver_orders)
 
 
 # ---------------------------------------------------------------- analytics over landed lines

@@ -216,10 +216,11 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     """Orders whose customer or product id is NULL or absent from its dimension.
 
     ``orders`` is the silver (or gold) order table; a known customer with a
-    NULL name is not missing, so presence is a key match, not a NULL attribute.
+    NULL name is not missing, so presence is a key match, not a NULL attribute. The keys
+    are checkpointed so that adaptive execution can split a hot one.
     """
-    known_c = customers.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(True).alias("_known_c"))
-    known_p = products.where(F.col("product_id").isNotNull()).select("product_id", F.lit(True).alias("_known_p"))
+    known_c = customers.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(True).alias("_known_c")).checkpoint()
+    known_p = products.where(F.col("product_id").isNotNull()).select("product_id", F.lit(True).alias("_known_p")).checkpoint()
     flagged = (
         orders.select("order_id", "customer_id", "product_id", order_year(orders).alias("year"))
         .join(known_c, "customer_id", "left")

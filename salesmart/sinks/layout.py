@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from salesmart.sinks.tables import TableStore
 
-KEY_BITS = 31
+KEY_DIGITS = 18  # as many as a long holds
 
 
 def order_key(col) -> Column:
     """An order-preserving integer for an id made of a fixed prefix and digits (``ORD-00-0002219``).
 
     The digits of the id, read as a number, keep the ids' text order when the
-    format is fixed. Text without digits maps to 0.
+    format is fixed; only the first 18 digits count. Text without digits maps to 0.
     """
     c = F.col(col) if isinstance(col, str) else col
     digits = F.regexp_replace(c, r"[^0-9]", "")
-    value = F.when(digits != "", digits.try_cast("decimal(38,0)"))
-    return F.coalesce((value % F.lit(1 << KEY_BITS)).cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(F.substring(digits, 1, KEY_DIGITS).try_cast("long"), F.lit(0).cast("long"))
 
 
 def winding_order(df: DataFrame, keys: list[Column], files: int) -> list[Column]:

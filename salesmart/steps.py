@@ -95,14 +95,15 @@ def filter_is_null(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def join_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver orders with customer attributes. The dimension is checkpointed so that a hot customer can be split."""
     layers, _ = open_run(spark, landing_dir, "join_customers")
-    dim = layers.silver_customers.select("customer_id", *gold.CUSTOMER_ATTRIBUTES)
+    dim = layers.silver_customers.select("customer_id", *gold.CUSTOMER_ATTRIBUTES).checkpoint()
     return layers.silver_orders.select("order_id", "customer_id").join(dim, "customer_id", "left")
 
 
 def join_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     layers, _ = open_run(spark, landing_dir, "join_products")
-    dim = layers.silver_products.select("product_id", *gold.PRODUCT_ATTRIBUTES)
+    dim = layers.silver_products.select("product_id", *gold.PRODUCT_ATTRIBUTES).checkpoint()
     return layers.silver_orders.select("order_id", "product_id").join(dim, "product_id", "left")
 
 
@@ -130,7 +131,7 @@ def grouped_count(spark: SparkSession, landing_dir: str) -> DataFrame:
 def grouped_count_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All fact rows per customer id."""
     layers, _ = open_run(spark, landing_dir, "grouped_count_rows")
-    return layers.gold_orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    return layers.silver_orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def sort_by_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def sort_by_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 def sort_by_measure_desc(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Products by number of fact rows, most first, NULL ids last among equals."""
     layers, _ = open_run(spark, landing_dir, "sort_by_measure_desc")
-    counts = layers.gold_orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows"))
+    counts = layers.silver_orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows"))
     return counts.orderBy(F.col("rows").desc(), F.col("product_id").asc_nulls_last())
 
 

@@ -7,9 +7,9 @@ import time
 from pyspark.sql import functions as F
 
 from salesmart.functions import dates, money
-from salesmart.plans import gold, identity
+from salesmart.plans import analytics, gold, identity
 from salesmart.session import scratch_dir
-from salesmart.sinks.layout import refresh_partitions
+from salesmart.sinks.layout import order_key, refresh_partitions
 from salesmart.sources.schemas import ORDER_FEED
 from salesmart.streaming import feed, jobs
 
@@ -102,6 +102,15 @@ def test_a_hot_customer_is_split_in_the_fact_join(spark):
         fact = gold.enrich(orders, customers, products)
         assert len(fact.collect()) == 40000
         assert "skew=true" in fact._jdf.queryExecution().executedPlan().toString()
+        orphans = analytics.orphan_orders(orders.select(F.col("id").alias("order_id"), "customer_id", "product_id", F.lit(2020).alias("year")), customers.where("customer_id != 'C-1'"), products)
+        assert len(orphans.collect()) == 1
+        assert "skew=true" in orphans._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_long_ids_keep_their_order_in_clustered_files(spark):
+    ids = [f"ORD-{i:013d}" for i in range(0, 9 * 10**12, 10**12 - 7)]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", order_key("id").alias("key")).orderBy("key").collect()
+    assert [r["id"] for r in rows] == ids and len({r["key"] for r in rows}) == len(ids)
