@@ -227,7 +227,9 @@ def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
         others = stored(near.select(F.col("b").alias("key")).distinct(), "shingle-others")
         others = stored(_packed(keep_keys(docs, others, "key")).withColumnsRenamed({"key": "b", "text": "y"}), "shingle-texts")
         row_bytes = 32 + (others.agg(F.avg(F.octet_length("y"))).first()[0] or 0)
-        members = _packed(keep_keys(docs, stored(near.select(F.col("a").alias("key")).distinct(), "shingle-members"), "key"))
+        members = keep_keys(docs, stored(near.select(F.col("a").alias("key")).distinct(), "shingle-members"), "key")
+        # Stored, so that no task needs two Python workers at a time, one to pack texts and one to compare them.
+        members = stored(_packed(members), "shingle-texts")
         both = members.withColumnsRenamed({"key": "a", "text": "x"}).join(sized(near.select("a", "b"), 32), "a").join(sized(others, row_bytes), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_alike(words, p, q), f"a {kind}, b {kind}")
 
