@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.training_shards import SPLIT, byte_encoding
+from salesmart.llm.training_shards import SPLIT, ByteEncoding
 from salesmart.session import ship_package
 
 LEAF = 32  # pre-tokens
@@ -29,9 +29,9 @@ class TokenCounter:
     def __init__(self, ranks: bytes):
         import regex
 
-        encoding = byte_encoding(ranks)
+        encoding = ByteEncoding(ranks)
         self.split = regex.compile(SPLIT)
-        self.count = lru_cache(1 << 17)(lambda piece: len(encoding.encode_ordinary(piece)))
+        self.count = lru_cache(1 << 17)(lambda piece: len(encoding.encode_piece(piece)))
 
 
 class CountTree:

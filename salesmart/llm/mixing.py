@@ -104,49 +104,59 @@ def _tilts(counts: DataFrame, sources: dict[str | None, dict], max_copies: int,
             s["tilt"] = step
 
 
-def _shifts(rated: DataFrame, sources: dict[str | None, dict], max_copies: int) -> None:
-    """For each source the shift of its rounding at which the copies' words reach the target.
+def _edges(points: DataFrame, goals: dict[tuple, float], start: float, width: float) -> dict[tuple, float]:
+    """For each ``(source, part)`` of the points the place below which their weights add up to the goal.
 
-    A document gains its k-th copy at the shift ``k - rate - draw``. Three rounds
-    of equal bins narrow down where the words gained so far meet the target.
+    Three rounds of equal bins narrow down where the sum meets it, so no source is sorted or gathered.
     """
-    spark = rated.sparkSession
-    gains = rated.select("source", "size", F.explode(F.sequence(F.lit(1), F.lit(max_copies))).alias("k"), "level").select(
-        "source", "size", (F.col("k") - F.col("level")).alias("at"))
-    for s in sources.values():
-        s |= {"from": -float(max_copies) - 1, "width": 2.0 * max_copies + 2, "below": 0}
+    spark = points.sparkSession
+    found = {k: {"from": start, "width": width, "below": 0} for k in goals}
     for _ in range(3):
-        rows = [{"mix_source": k, "from": s["from"], "width": s["width"], "rest": s["target"] - s["below"]} for k, s in sources.items()]
-        binned = (_with(gains, _by_source(spark, rows, "`from` double, width double, rest double"))
+        rows = [{"mix_source": k[0], "mix_part": k[1], "from": s["from"], "width": s["width"], "rest": goals[k] - s["below"]} for k, s in found.items()]
+        binned = (_with(points, _by_source(spark, rows, "mix_part long, `from` double, width double, rest double"), "part")
                   .withColumn("bin", F.floor((F.col("at") - F.col("from")) / F.col("width") * BINS))
                   .where(F.col("bin").between(0, BINS - 1))
-                  .groupBy("source", "bin", "rest").agg(F.sum("size").alias("words")))
-        before = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words")
+                  .groupBy("source", "part", "bin", "rest").agg(F.sum("weight").alias("sum")))
+        before = F.sum("sum").over(Window.partitionBy("source", "part").orderBy("bin")) - F.col("sum")
         met = (binned.withColumn("before", before).where(F.col("before") <= F.col("rest"))
-               .groupBy("source").agg(F.max(F.struct("bin", "before")).alias("last")))
+               .groupBy("source", "part").agg(F.max(F.struct("bin", "before")).alias("last")))
         for row in met.collect():
-            s = sources[row["source"]]
+            s = found[row["source"], row["part"]]
             s["width"] /= BINS
             s["from"] += row["last"]["bin"] * s["width"]
             s["below"] += row["last"]["before"]
+    return {k: s["from"] for k, s in found.items()}
+
+
+def _shifts(rated: DataFrame, sources: dict[str | None, dict], max_copies: int) -> None:
+    """For each source the shift of its rounding at which the copies' words reach the target.
+
+    A document gains its k-th copy at the shift ``k - rate - draw``.
+    """
+    gains = rated.select("source", F.lit(0).alias("part"), F.col("size").alias("weight"), "level",
+                         F.explode(F.sequence(F.lit(1), F.lit(max_copies))).alias("k")).withColumn("at", F.col("k") - F.col("level"))
+    shifts = _edges(gains, {(k, 0): s["target"] for k, s in sources.items()}, -float(max_copies) - 1, 2.0 * max_copies + 2)
+    for (name, _), shift in shifts.items():
+        sources[name] |= {"shift": shift, "changes": []}
 
 
-def _corrections(rounded: DataFrame, sources: dict[str | None, dict], max_copies: int) -> list[dict]:
+def _corrections(rounded: DataFrame, sources: dict[str | None, dict], max_copies: int) -> None:
     """Single copies to add or take away so that each source comes within its smallest documents of the target.
 
-    In turn, the largest size that still fits the gap is used as often as it fits.
+    In turn, the largest size that still fits the gap is used as often as it fits. Of the
+    documents of that size, those with a level below the change's ``cutoff`` take part.
     """
     spark = rounded.sparkSession
     free = _stored(rounded.groupBy("source", "size").agg(
         F.count_if(F.col("copies") < max_copies).alias("more"), F.count_if(F.col("copies") > 0).alias("less")), "mix-free")
     for row in rounded.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("words")).collect():
         sources[row["source"]] |= {"gap": round(sources[row["source"]]["target"] - row["words"]), "below_size": None}
-    found = []
+    part = {}
     while True:
         rows = [{"mix_source": k, "up": s["gap"] > 0, "most": min(abs(s["gap"]), s["below_size"] or abs(s["gap"]))}
                 for k, s in sources.items() if s.get("gap")]
         if not rows:
-            return found
+            break
         sizes = (_with(free, _by_source(spark, rows, "up boolean, most long"))
                  .withColumn("n", F.when(F.col("up"), F.col("more")).otherwise(F.col("less")))
                  .where((F.col("size") > 0) & (F.col("size") <= F.col("most")) & (F.col("n") > 0))
@@ -156,12 +166,62 @@ def _corrections(rounded: DataFrame, sources: dict[str | None, dict], max_copies
             sources[key]["gap"] = 0
         for row in sizes:
             s, (size, n) = sources[row["source"]], row["best"]
-            n, sign = min(n, abs(s["gap"]) // size), 1 if s["gap"] > 0 else -1
-            found.append({"mix_source": row["source"], "mix_size": size, "change": sign, "times": n})
-            s["gap"] -= sign * n * size
+            times, sign = min(n, abs(s["gap"]) // size), 1 if s["gap"] > 0 else -1
+            change = {"size": size, "change": sign, "cutoff": max_copies + 2.0}
+            s["changes"].append(change)
+            if times < n:
+                part[row["source"], size] = change | {"times": times}
+            s["gap"] -= sign * times * size
             s["below_size"] = size - 1
             if not s["below_size"]:
                 s["gap"] = 0
+    if part:
+        small = _by_source(spark, [{"mix_source": k, "mix_size": size, "change": c["change"]} for (k, size), c in part.items()], "mix_size long, change long")
+        able = _with(rounded, small, "size").where((F.col("copies") + F.col("change")).between(0, max_copies))
+        points = able.select("source", F.col("size").alias("part"), F.lit(1).alias("weight"), F.col("level").alias("at"))
+        for (name, size), cutoff in _edges(points, {k: c["times"] for k, c in part.items()}, 0.0, max_copies + 2.0).items():
+            next(c for c in sources[name]["changes"] if c["size"] == size)["cutoff"] = cutoff
+
+
+def _measures(docs: DataFrame, key: str, source: str, text: str) -> list[Column]:
+    """Source, size and draw of each row. The draw depends on the row alone, so reruns agree."""
+    content = docs[text].cast("string")
+    draw = F.pmod(F.xxhash64(docs[key], content, F.lit(17)), F.lit(1 << 40)) / float(1 << 40)
+    return [docs[source].cast("string").alias("source"), draw.alias("draw"),
+            F.coalesce(F.regexp_count(content, F.lit(WORD)).cast("long"), F.lit(0).cast("long")).alias("size")]
+
+
+def _with_levels(measured: DataFrame, sources: dict[str | None, dict], max_copies: int) -> DataFrame:
+    """Add ``level``, the rate plus the draw."""
+    tilts = [{"mix_source": k, "tilt": round(s["tilt"], 9), "mean": s["mean"], "full": s["full"]} for k, s in sources.items()]
+    level = _rate(max_copies) + F.when(F.col("full"), 0.0).otherwise(F.col("draw"))
+    return _with(measured, _by_source(measured.sparkSession, tilts, "tilt double, mean double, full boolean")).withColumn("level", level).drop("tilt", "mean", "full", "draw")
+
+
+def _with_copies(rated: DataFrame, sources: dict[str | None, dict], max_copies: int) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies``; every row is decided on its own."""
+    totals = [{"mix_source": k, "source_size": s["words"], **{n: s[n] for n in ("target", "shift", "full", "changes")}} for k, s in sources.items()]
+    small = _by_source(rated.sparkSession, totals, "source_size long, target double, shift double, full boolean, "
+                                                   "changes array<struct<size: long, change: long, cutoff: double>>")
+    copies = F.when(F.col("full"), max_copies).otherwise(F.greatest(F.lit(0), F.least(F.lit(max_copies), F.floor(F.col("level") + F.col("shift"))))).cast("long")
+    change = F.get(F.filter("changes", lambda c: (c["size"] == F.col("size")) & (F.col("level") < c["cutoff"])), F.lit(0))["change"]
+    changed = F.col("copies") + F.coalesce(change, F.lit(0))
+    return (_with(rated, small).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0).cast("long")))
+            .withColumn("copies", F.when(changed.between(0, max_copies), changed).otherwise(F.col("copies"))).drop("shift", "full", "changes"))
+
+
+def _balance(sizes: DataFrame, weights: list[float], share: float, max_copies: int) -> tuple[dict[str | None, dict], DataFrame]:
+    """What decides the copies in each source, and the stored rows with their levels."""
+    counts = _stored(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-counts")
+    sources = {row["source"]: {"words": row["words"], "mean": row["words"] / row["n"] or 1.0}
+               for row in counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("n")).collect()}
+    for name, target in word_targets({k: s["words"] for k, s in sources.items()}, weights, share, max_copies).items():
+        sources[name]["target"] = target
+    _tilts(counts, sources, max_copies)
+    rated = _stored(_with_levels(sizes, sources, max_copies), "mix-rates")
+    _shifts(rated, sources, max_copies)
+    _corrections(_with_copies(rated, sources, max_copies), sources, max_copies)
+    return sources, rated
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_copies: int = 2,
@@ -173,36 +233,21 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_c
     Documents without words have no copies to give and take 0. The same rows
     give the same result, however they are partitioned.
     """
-    spark = docs.sparkSession
-    sizes = _stored(docs.select(
-        docs[key].alias("key"), docs[source].cast("string").alias("source"),
-        F.coalesce(F.regexp_count(docs[text].cast("string"), F.lit(WORD)).cast("long"), F.lit(0).cast("long")).alias("size")), "mix-sizes")
-    counts = _stored(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-counts")
-    sources = {row["source"]: {"words": row["words"], "mean": row["words"] / row["n"] or 1.0}
-               for row in counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("n")).collect()}
-    for name, target in word_targets({k: s["words"] for k, s in sources.items()}, weights, share, max_copies).items():
-        sources[name]["target"] = target
-    _tilts(counts, sources, max_copies)
+    sizes = _stored(docs.select(docs[key].alias("key"), *_measures(docs, key, source, text)), "mix-sizes")
+    sources, rated = _balance(sizes, weights, share, max_copies)
+    return _with_copies(rated, sources, max_copies).select(
+        F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
-    tilts = [{"mix_source": k, "tilt": round(s["tilt"], 9), "mean": s["mean"], "full": s["full"]} for k, s in sources.items()]
-    # The draw depends on the row alone, so reruns agree.
-    draw = F.pmod(F.xxhash64("key", "size", F.lit(17)), F.lit(1 << 40)) / float(1 << 40)
-    rated = _with(sizes, _by_source(spark, tilts, "tilt double, mean double, full boolean")).select(
-        "key", "source", "size", (_rate(max_copies) + F.when(F.col("full"), 0.0).otherwise(draw)).alias("level"))
-    rated = _stored(rated, "mix-rates")
-    _shifts(rated, sources, max_copies)
 
-    totals = [{"mix_source": k, "source_size": s["words"], "target": s["target"], "shift": s["from"], "full": s["full"]} for k, s in sources.items()]
-    copies = F.when(F.col("full"), max_copies).otherwise(F.greatest(F.lit(0), F.least(F.lit(max_copies), F.floor(F.col("level") + F.col("shift"))))).cast("long")
-    rounded = (_with(rated, _by_source(spark, totals, "source_size long, target double, shift double, full boolean"))
-               .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0).cast("long"))))
-    changes = _corrections(rounded, sources, max_copies)
-    if changes:
-        small = _by_source(spark, changes, "mix_size long, change long, times long")
-        on = rounded["source"].eqNullSafe(small["mix_source"]) & (rounded["size"] == small["mix_size"])
-        joined = rounded.join(F.broadcast(small), on, "left")
-        able = F.col("change").isNotNull() & (F.col("copies") + F.col("change")).between(0, max_copies)
-        turn = F.row_number().over(Window.partitionBy("source", "size").orderBy("level", "key"))
-        changed = joined.where(able).withColumn("copies", F.col("copies") + F.when(turn <= F.col("times"), F.col("change")).otherwise(0))
-        rounded = changed.unionByName(joined.where(~able))
-    return rounded.select(F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+def repeat_to_mix(docs: DataFrame, weights: list[float], share: float = 1.5, max_copies: int = 2,
+                  key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it.
+
+    Every row's copies follow from the row and its source's figures, so texts are not
+    shuffled, and rows that share a key or have none keep their own number of copies.
+    """
+    sizes = _stored(docs.select(*_measures(docs, key, source, text)), "mix-sizes")
+    sources, _ = _balance(sizes, weights, share, max_copies)
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *_measures(docs, key, source, text))
+    taken = _with_copies(_with_levels(rows, sources, max_copies), sources, max_copies).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).select("row.*")

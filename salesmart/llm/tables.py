@@ -11,13 +11,15 @@ from salesmart.session import scratch_dir
 BROADCAST_BYTES = 12 << 20
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, zstd_level: int | None = None) -> DataFrame:
     """Write to a new table in the cluster's shared folder and read it back.
 
     Later steps start from the files, so a lost executor costs only its own tasks.
+    ``zstd_level`` packs the files tighter than Spark's default does.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    packing = {} if zstd_level is None else {"compression": "zstd", "parquet.compression.codec.zstd.level": str(zstd_level)}
+    df.write.options(**packing).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

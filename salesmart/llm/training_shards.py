@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
@@ -30,12 +29,38 @@ from salesmart.session import scratch_dir, ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_encoding(ranks: bytes):
-    """A byte-level BPE from the content of a rank file; its first free id is the end of a document."""
-    import tiktoken
+ZSTD_LEVEL = 9  # for token ids on disk between the steps
+PACKED = ["task", "number", "n_tokens", "doc_ids", "tokens"]
+PLACED = ["slot", "shard", "n_tokens", "doc_ids", "tokens"]
+# Splitting keeps a place for every character of a run of white space and fails at about a million.
+LONG_SPACES = r"\s{100000,}"
 
-    pairs = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=pairs, special_tokens={})
+
+class ByteEncoding:
+    """A byte-level BPE from the content of a rank file, for texts with white space of any length."""
+
+    def __init__(self, ranks: bytes):
+        import regex
+        import tiktoken
+
+        pairs = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
+        self._texts = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=pairs, special_tokens={})
+        self._pieces = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=pairs, special_tokens={})
+        self._long_spaces = regex.compile(LONG_SPACES)
+        self.end = self._texts.n_vocab  # the first free id ends a document
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in self._long_spaces.finditer(text):
+            # The last character of white space goes with what follows.
+            stop = run.end() - (run.end() < len(text))
+            ids += self._texts.encode_ordinary(text[at:run.start()]) + self.encode_piece(text[run.start():stop])
+            at = stop
+        return ids + self._texts.encode_ordinary(text[at:])
+
+    def encode_piece(self, piece: str) -> list[int]:
+        """The ids of a text that is not to be split."""
+        return self._pieces.encode_ordinary(piece)
 
 
 def training_slots(index: np.ndarray, count: int, key: int, rounds: int = 6) -> np.ndarray:
@@ -60,7 +85,7 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
                           length: int = 1024, per_shard: int = 16384, seed: int = 1) -> DataFrame:
     """``(slot, shard, position, n_tokens, doc_ids, path)``: one row for each sequence written.
 
-    A document with NULL or no text is only its end id. The last sequence of a task is
+    A document with NULL or no text is only its end id. Texts may be of any length. The last sequence of a task is
     filled up with end ids, which ``n_tokens`` leaves out. ``doc_ids`` lists the documents in
     a sequence, in order; a long document goes on in the next one. ``folder`` must be
     shared by the cluster; by default it is a new one under its shared folder. A shard
@@ -72,13 +97,13 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
     with open(rank_file, "rb") as file:
         content = file.read()
     ranks = spark.sparkContext.broadcast(content)
-    kind = np.uint16 if byte_encoding(content).n_vocab < 1 << 16 else np.uint32
+    end = ByteEncoding(content).end
+    kind = np.uint16 if end < 1 << 16 else np.uint32
     stride = length * np.dtype(kind).itemsize
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(ranks.value)
-        end, task, number = encoding.n_vocab, TaskContext.get().partitionId(), 0
-        zstd = pa.Codec("zstd")  # sequences travel compressed
+        encoding = ByteEncoding(ranks.value)
+        task, number = TaskContext.get().partitionId(), 0
         tokens, ids, sizes = [], [], []
 
         def cut(last: bool) -> pa.RecordBatch:
@@ -90,11 +115,11 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
             for a in range(0, whole * length, length):
                 part = flat[a:a + length]
                 counts.append(len(part))
-                rows.append(zstd.compress(np.pad(part, (0, length - len(part)), constant_values=end).tobytes(), asbytes=True))
+                rows.append(np.pad(part, (0, length - len(part)), constant_values=end).tobytes())
                 docs.append(ids[np.searchsorted(begin, a, "right") - 1:np.searchsorted(begin, a + len(part))])
             out = pa.RecordBatch.from_arrays(
                 [pa.array([task] * whole, pa.int64()), pa.array(range(number, number + whole), pa.int64()), pa.array(counts, pa.int64()),
-                 pa.array(docs, pa.list_(id_kind)), pa.array(rows, pa.binary())], ["task", "number", "n_tokens", "doc_ids", "tokens"])
+                 pa.array(docs, pa.list_(id_kind)), pa.array(rows, pa.binary())], PACKED)
             number += whole
             at = int(np.searchsorted(begin, whole * length, "right")) - 1
             rest = flat[whole * length:]
@@ -104,7 +129,7 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
         for batch in batches:
             id_kind = batch.column(0).type
             for i, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.array([*encoding.encode_ordinary(t.as_py() or ""), end], kind)
+                found = np.array([*encoding.encode(t.as_py() or ""), end], kind)
                 tokens.append(found)
                 ids.append(i)
                 sizes.append(len(found))
@@ -114,15 +139,20 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
             yield cut(True)
 
     id_type = df.schema[key].dataType.simpleString()
-    packed = stored(df.select(key, F.col(text).cast("string")).mapInArrow(
-        pack, f"task long, number long, n_tokens long, doc_ids array<{id_type}>, tokens binary"), "sequences")
+    packed_kind = f"task long, number long, n_tokens long, doc_ids array<{id_type}>, tokens binary"
+    packed = stored(df.select(key, F.col(text).cast("string")).mapInArrow(pack, packed_kind), "sequences", zstd_level=ZSTD_LEVEL)
     # One number for each task that packed; it places the task's sequences in a common count.
     counts = sorted((r["task"], r["n"]) for r in packed.groupBy("task").agg(F.count(F.lit(1)).alias("n")).collect())
     tasks, total = np.array([t for t, _ in counts], np.int64), sum(n for _, n in counts)
     before = np.cumsum([0, *(n for _, n in counts)])
 
-    def place(task: pd.Series, number: pd.Series) -> pd.Series:
-        return pd.Series(training_slots(before[np.searchsorted(tasks, task)] + number.to_numpy(), total, seed))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zstd = pa.Codec("zstd", ZSTD_LEVEL)  # sequences travel compressed
+        for batch in batches:
+            index = before[np.searchsorted(tasks, batch.column(0).to_numpy())] + batch.column(1).to_numpy()
+            slots = training_slots(index, total, seed)
+            tokens = pa.array([zstd.compress(t.as_buffer(), asbytes=True) for t in batch.column(4)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(slots // per_shard), batch.column(2), batch.column(3), tokens], PLACED)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
@@ -143,8 +173,7 @@ def write_training_shards(df: DataFrame, rank_file: str, folder: str | None = No
                     ["slot", "shard", "position", "n_tokens", "doc_ids", "path"])
 
     shards = max(1, -(-total // per_shard))
-    placed = packed.withColumn("slot", F.pandas_udf(place, "long")("task", "number")).withColumn("shard", F.expr(f"slot div {per_shard}"))
+    placed = packed.select(*PACKED).mapInArrow(place, f"slot long, shard long, n_tokens long, doc_ids array<{id_type}>, tokens binary")
     # Shards are equal ranges of slots, so their bounds need no sampling.
-    ordered = (placed.select("slot", "shard", "n_tokens", "doc_ids", "tokens").repartitionById(shards, F.col("shard").cast("int"))
-               .sortWithinPartitions("slot"))
+    ordered = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
     return stored(ordered.mapInArrow(write, f"slot long, shard long, position long, n_tokens long, doc_ids array<{id_type}>, path string"), "shard-index")

@@ -156,6 +156,26 @@ def test_mix_meets_its_targets(docs):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 0.02 * own[0]["target"] + 5
 
 
+def test_equal_sizes_reach_the_target_by_a_cutoff(spark):
+    # One source whose documents all have the same size, beside one that a single huge document fills up.
+    rows = [(i, f"w{i} b c", "a") for i in range(900)] + [(1000 + i, f"w{i}", "b") for i in range(400)] + [(2000, "big " * 700, "b")]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1, 2]).collect()
+    for low, high in ((0, 1000), (1000, 2001)):
+        own = [r for r in found if low <= r["doc_id"] < high]
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 3
+
+
+def test_documents_that_share_an_id_are_mixed_on_their_own(spark):
+    # Made-up documents: all of one source have the same id, those of another none.
+    rows = [(7 if i % 2 else None, f"text number {i}", "ab"[i % 2], "clash") for i in range(400)] + [(1, None, None, None), (2, "", "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
+    taken = corpus_pipeline.mix_to_weights(spark, docs, "")
+    texts = [r["text"] for r in taken.collect()]
+    assert taken.columns == docs.columns and len(texts) == 600 and {texts.count(t) for t in texts} <= {1, 2}
+    shares = mixing.mix_sources(docs, [5, 2, 1]).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 3 for r in shares)
+
+
 def test_targets_reshare_what_exceeds_a_source():
     targets = mixing.word_targets({"a": 10, "b": 100, None: 100}, [5, 2, 1], 1.5, 2)
     assert targets["a"] == 20
@@ -229,7 +249,7 @@ def test_unclosed_and_unmatched_tags_take_linear_time(spark):
 def test_training_shards_hold_every_token_once(spark, docs):
     rows = training_shards.write_training_shards(docs, RANKS, length=64, per_shard=50).orderBy("slot").collect()
     with open(RANKS, "rb") as file:
-        encoding = training_shards.byte_encoding(file.read())
+        encoding = training_shards.ByteEncoding(file.read())
     texts = [t or "" for _, t in docs.select("doc_id", "text").collect()]
     assert [r["slot"] for r in rows] == list(range(len(rows)))
     written = []
@@ -237,7 +257,7 @@ def test_training_shards_hold_every_token_once(spark, docs):
         with open(r["path"], "rb") as file:
             file.seek(r["position"] * 128)
             written += np.frombuffer(file.read(128), np.uint16)[:r["n_tokens"]].tolist()
-    expected = [i for t in texts for i in [*encoding.encode_ordinary(t), encoding.n_vocab]]
+    expected = [i for t in texts for i in [*encoding.encode(t), encoding.end]]
     assert sorted(written) == sorted(expected)
     assert {i for r in rows for i in r["doc_ids"]} == set(range(len(texts)))
 
@@ -248,6 +268,20 @@ def test_slots_are_a_permutation(count):
     assert sorted(slots) == list(range(count)) and (count < 100 or list(slots) != sorted(slots))
 
 
+def test_white_space_of_any_length_is_encoded(spark):
+    with open(RANKS, "rb") as file:
+        encoding = training_shards.ByteEncoding(file.read())
+    for spaces in (" " * 150_000, "\n " * 75_000):
+        for text in (f"a b{spaces}", f"{spaces}c", f"a{spaces}b c{spaces}\u00e9"):
+            assert encoding.encode(text) == encoding._texts.encode_ordinary(text)
+    texts = ["one" + " " * 1_200_000 + "two", "\n" * 1_200_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = {r["doc_id"]: r for r in edited_counts.count_edited(df, RANKS, edited_counts.replacements(F.col("text"), "two", "2")).collect()}
+    assert [counts[i]["n_tokens"] for i in (0, 1)] == [len(encoding.encode(t)) for t in texts] and counts[0]["n_edits"] == 1
+    written = training_shards.write_training_shards(df, RANKS).agg(F.sum("n_tokens")).first()[0]
+    assert written == sum(len(encoding.encode(t)) + 1 for t in texts)
+
+
 def test_edited_counts_equal_a_full_count(spark):
     with open(RANKS, "rb") as file:
         counter = edited_counts.TokenCounter(file.read())
