@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.config import landing_config
 from salesmart.functions import money
 from salesmart.operators import quality
-from salesmart.plans import analytics, audits, evolve, history, identity, line_changes, monitoring, order_lines, pipeline, refresh, reports, segments
+from salesmart.plans import analytics, audits, dependencies, evolve, history, identity, line_changes, monitoring, order_lines, pipeline, refresh, reports, segments
 from salesmart.plans.layers import Layers
 from salesmart.session import scratch_dir
 from salesmart.sinks.layout import write_clustered
@@ -370,6 +370,18 @@ def namesake_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.namesake_customers(_fact(spark, landing_dir, "namesakes").silver_customers)
 
 
+def misspelt_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers that may have been entered twice because of a typing error in the name."""
+    return identity.misspelt_names(_fact(spark, landing_dir, "misspelt").silver_customers)
+
+
+def column_dependencies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Columns that identify the rows of each landed table or determine other columns."""
+    found = [dependencies.determined_columns(read_landed(spark, landing_dir, name)).select(F.lit(name).alias("table_name"), "*")
+             for name in ("order_rows", "customer_rows", "product_rows")]
+    return found[0].union(found[1]).union(found[2])
+
+
 def file_ingestion_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audits.file_ingestion_audit(read_landed(spark, landing_dir, "order_rows"))
 

@@ -23,6 +23,30 @@ def phone_key(col: str = "phone") -> Column:
     )
 
 
+def misspelt_names(silver_customers: DataFrame) -> DataFrame:
+    """Pairs of customer names that one typing error turns into each other, with the ids that hold them.
+
+    An error is a letter missing, added or replaced, or two neighbouring letters swapped; case
+    and spaces don't count. Two such names are equal after at most one letter is taken out of
+    each, so they meet in a join on these shortened names. Names are distinct letters only,
+    which bounds how many share a shortened one, however often a name occurs.
+    """
+    name = F.lower(F.replace(F.col("customer_name"), F.lit(" "), F.lit("")))
+    held = (silver_customers.where("customer_id IS NOT NULL").select(name.alias("name"), "customer_id").where("name != ''")
+            .groupBy("name").agg(F.array_sort(F.collect_set("customer_id")).alias("customers")).checkpoint())
+    # Place 0 takes nothing out.
+    short = held.select("name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("at")).select(
+        "name", "at", F.expr("substr(name, at, 1)").alias("letter"),
+        F.when(F.col("at") == 0, F.col("name")).otherwise(F.expr("concat(left(name, at - 1), substr(name, at + 1))")).alias("rest"))
+    a, b = (short.select("rest", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "at", "letter")]) for side in "ab")
+    added = (F.col("at_a") == 0) | (F.col("at_b") == 0)
+    swapped = (F.abs(F.col("at_a") - F.col("at_b")) == 1) & (F.col("letter_a") == F.col("letter_b"))
+    pairs = a.join(b, "rest").where((F.col("name_a") < F.col("name_b")) & (added | (F.col("at_a") == F.col("at_b")) | swapped)).select("name_a", "name_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("name").alias(f"name_{side}"), F.col("customers").alias(f"customers_{side}")), f"name_{side}")
+    return pairs.select("name_a", "name_b", "customers_a", "customers_b")
+
+
 def link_edges(customer_rows: DataFrame) -> DataFrame:
     """Distinct (customer_id, key) links; keys are tagged so an email never equals a phone."""
     rows = customer_rows.where(F.col("customer_id").isNotNull())
