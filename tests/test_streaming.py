@@ -1,5 +1,6 @@
 """Stream jobs: restarts neither lose nor repeat deliveries."""
 
+import pytest
 
 from salesmart import jobs
 from salesmart.session import scratch_dir
@@ -79,3 +80,17 @@ def test_streams_in_several_batches_match_one_pass(spark, sf001):
     assert same_rows(merged, jobs.upsert_order_lines_from_feed(spark, sf001))
     again = streams.apply_feed_stream(stream(), store, "lines", lambda: history.base_order_lines(rows), f"{ckpt}/u")
     assert same_rows(again, merged)
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf001):
+    """The tables that the stream jobs read, each stored as a folder of several files."""
+    folder = scratch_dir(spark, "folder-tables")
+    for name in ["order_feed", "order_feed_backlog", "product_rows"]:
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", ["stream_category_running_totals", "stream_profit_hourly"])
+def test_streams_read_tables_stored_as_folders(spark, sf001, folder_tables, job):
+    assert same_rows(getattr(jobs, job)(spark, folder_tables), getattr(jobs, job)(spark, sf001))
