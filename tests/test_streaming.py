@@ -91,6 +91,6 @@ def folder_tables(spark, sf001):
     return folder
 
 
-@pytest.mark.parametrize("job", ["stream_category_running_totals", "stream_dedup_order_feed", "stream_feed_lateness", "stream_ingest_order_feed", "stream_profit_hourly"])
+@pytest.mark.parametrize("job", ["stream_category_running_totals", "stream_dedup_order_feed", "stream_feed_lateness", "stream_ingest_order_feed", "stream_late_messages", "stream_profit_hourly"])
 def test_streams_read_tables_stored_as_folders(spark, sf001, folder_tables, job):
     assert same_rows(getattr(jobs, job)(spark, folder_tables), getattr(jobs, job)(spark, sf001))
