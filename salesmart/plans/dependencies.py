@@ -2,39 +2,48 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+import json
+from functools import reduce
+from itertools import chain, combinations, count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The first look at a set of columns takes one in so many of its groups, each with all its rows.
-SLICES = 64
+# The first looks at sets of columns take one in so many of their groups, each with all its rows.
+SLICES = (1024, 16)
+# Columns whose differences one look can name: each has four bits of a long.
+NAMED = 16
 
 
-def _text(field: T.StructField) -> Column:
-    """A value as text that is equal exactly when the values are."""
+def _value(field: T.StructField) -> Column:
+    """A value that hashes alike exactly when values are equal."""
     c = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, T.TimestampType):
-        return F.unix_micros(c).cast("string")
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return (c + F.lit(0.0)).cast("string")  # -0.0 is 0.0
-    return c.cast("string")
+    return c + F.lit(0.0) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else c  # -0.0 is 0.0
 
 
-def _look(table: DataFrame, sets: list[tuple[int, ...]], width: int, slices: int) -> dict[tuple[int, ...], tuple[int, set[int]]]:
-    """For each set of columns: its values found in several rows, and the columns that differ within one of its groups.
+def _look(table: DataFrame, sets: dict[tuple[int, ...], set[int]], width: int, slices: int, turn: int) -> dict[tuple[int, ...], tuple[int, bool, set[int]]]:
+    """For each set of columns: its values found in different rows, whether its open columns differ within a group, and columns that do.
 
-    Rows are combined before they are shuffled, so a frequent value costs one row per task.
+    A group keeps only the least and greatest hash of its rows and of their open columns, so
+    that little is shuffled. Four bits of every column tell which ones differ; they miss one
+    difference in 16 and are others in the next ``turn``.
     """
-    chosen = F.array(*[F.array(*map(F.lit, s)).cast("array<int>") for s in sets])
-    groups = (table.select(F.explode(chosen).alias("set"), "texts", "hashes")
-              .withColumn("values", F.transform("set", lambda i: F.get("texts", i)))
-              .where(~F.exists("values", lambda v: v.isNull()) & (F.pmod(F.xxhash64("set", "values"), F.lit(slices)) == 0))
-              .groupBy("set", "values").agg(F.count(F.lit(1)).alias("n"), *[F.min(F.get("hashes", F.lit(i))).alias(f"low{i}") for i in range(width)],
-                                            *[F.max(F.get("hashes", F.lit(i))).alias(f"high{i}") for i in range(width)]))
-    found = groups.groupBy("set").agg(F.count_if(F.col("n") > 1).alias("repeats"), *[F.max(F.col(f"low{i}") != F.col(f"high{i}")).alias(f"differs{i}") for i in range(width)])
-    return {tuple(r["set"]): (r["repeats"], {i for i in range(width) if r[f"differs{i}"]}) for r in found.collect()}
+    order = list(sets)
+    named = [(turn * NAMED + k) % width for k in range(min(width, NAMED))]
+    bits = [F.shiftleft(F.hash(F.get("values", F.lit(i)), F.lit(turn)).bitwiseAND(15).cast("long"), 4 * k) for k, i in enumerate(named)]
+    chosen = F.from_json(F.lit(json.dumps([{"set": n, "columns": s, "open": [i in sets[s] for i in range(width)]} for n, s in enumerate(order)])),
+                         "array<struct<set: int, columns: array<int>, open: array<boolean>>>")
+    places = [F.get("s.columns", F.lit(k)) for k in range(len(order[0]))]
+    opened = [F.when(F.get("s.open", F.lit(i)), F.coalesce(F.get("values", F.lit(i)), F.lit(0))) for i in range(width)]
+    keyed = (table.withColumn("bits", reduce(Column.bitwiseOR, bits)).withColumn("s", F.explode(chosen))
+             .where(reduce(Column.__and__, [F.get("values", p).isNotNull() for p in places], F.lit(True)))
+             .withColumn("key", F.xxhash64("s.set", *[F.get("values", p) for p in places])).where(F.pmod("key", F.lit(slices)) == 0))
+    groups = (keyed.select("s.set", "key", F.hash("s.set", *[F.get("checks", p) for p in places]).alias("check"), "row", F.hash(*opened).alias("open"), "bits")
+              .groupBy("set", "key", "check").agg((F.min("row") != F.max("row")).alias("several"), (F.min("open") != F.max("open")).alias("differs"),
+                                                  F.bit_or("bits").bitwiseXOR(F.bit_and("bits")).alias("bits")))
+    found = groups.groupBy("set").agg(F.count_if("several").alias("repeats"), F.bool_or("differs").alias("differs"), F.bit_or("bits").alias("bits")).collect()
+    return {order[r["set"]]: (r["repeats"], r["differs"], {i for k, i in enumerate(named) if r["bits"] >> 4 * k & 15}) for r in found}
 
 
 def determined_columns(rows: DataFrame, most: int = 2) -> DataFrame:
@@ -47,13 +56,14 @@ def determined_columns(rows: DataFrame, most: int = 2) -> DataFrame:
 
     Sets are tried by size, without those that a smaller one makes needless. One
     contradiction rules a dependency out, so most fall in a slice of the groups; what is left
-    is checked on all rows. The driver holds one row for each set. Columns are compared
-    within a group by 64-bit hashes.
+    is checked on all rows until nothing contradicts it. ``rows`` is read for each look. The
+    driver holds one row for each set. Values are compared by hashes: 96 bits for those of a set.
     """
     fields = sorted(rows.schema.fields, key=lambda f: f.name)
     names, width = [f.name for f in fields], len(fields)
-    table = (rows.distinct().select(F.array(*map(_text, fields)).alias("texts"))
-             .withColumn("hashes", F.transform("texts", lambda t: F.xxhash64(t))).checkpoint())
+    values = [F.when(F.col(f"`{f.name}`").isNotNull(), F.xxhash64(_value(f))) for f in fields]
+    table = (rows.select(F.array(*values).alias("values"), F.array(*[F.hash(_value(f)) for f in fields]).alias("checks"))
+             .withColumn("row", F.xxhash64(*[F.coalesce(F.get("values", F.lit(i)), F.lit(0)) for i in range(width)])))
     known: dict[tuple[int, ...], set[int]] = {}
     result = []
     for size in range(most + 1):
@@ -62,10 +72,16 @@ def determined_columns(rows: DataFrame, most: int = 2) -> DataFrame:
             smaller = (known.get(part, set()) for n in range(size) for part in combinations(s, n))
             if left := set(range(width)).difference(s, *smaller):
                 open_sets[s] = left
-        for slices in (SLICES, 1):
-            looked = _look(table, list(open_sets), width, slices) if open_sets else {}
+        found = {}
+        for turn, slices in zip(count(), chain(SLICES if size else (), repeat(1))):
+            if not open_sets:
+                break
+            looked = _look(table, open_sets, width, slices, turn)
             # A set without any group has a NULL in every row, and nothing contradicts it.
-            open_sets = {s: left for s, every in open_sets.items() if (left := every - looked.get(s, (0, set()))[1])}
-        known |= open_sets
-        result += [([names[i] for i in s], names[d], looked.get(s, (0, set()))[0]) for s, left in open_sets.items() for d in sorted(left)]
+            seen = {s: looked.get(s, (0, False, set())) for s in open_sets}
+            if slices == 1:
+                found |= {s: (open_sets.pop(s), repeats) for s, (repeats, differs, _) in seen.items() if not differs}
+            open_sets = {s: left for s, every in open_sets.items() if (left := every - seen[s][2])}
+        known |= {s: left for s, (left, _) in found.items()}
+        result += [([names[i] for i in s], names[d], repeats) for s, (left, repeats) in found.items() for d in sorted(left)]
     return rows.sparkSession.createDataFrame(result, "determinants array<string>, dependent string, repeats long")

@@ -1,5 +1,6 @@
 """Misspelt names and column dependencies against plain comparisons of all pairs."""
 
+import os
 import random
 from itertools import combinations
 
@@ -74,3 +75,14 @@ def test_dependencies_of_all_tables(spark, odd_dir):
     orders = read_landed(spark, odd_dir, "order_rows")
     assert found.columns == ["table_name", "determinants", "dependent", "repeats"]
     assert as_set(found.where("table_name = 'order_rows'").drop("table_name")) == plain_dependencies(orders.collect(), sorted(orders.columns))
+
+
+def test_dependencies_store_no_copy_of_the_rows(spark):
+    """Hashes of every value would take several times the space of the table."""
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(spark.conf.get("spark.checkpoint.dir")) for f in files)
+
+    before = stored()
+    found = dependencies.determined_columns(spark.range(2000).selectExpr("id", "id % 7 AS day", "id % 7 + 1 AS next"), most=1)
+    assert as_set(found) == {(("id",), "day", 0), (("id",), "next", 0), (("day",), "next", 7), (("next",), "day", 7)}
+    assert stored() == before
