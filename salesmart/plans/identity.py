@@ -77,21 +77,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     nodes (min per node), then jumps each label to its own label's label,
     which halves chain lengths. Rounds are plain aggregations and joins;
     each result is stored in the shared folder so lineage stays short.
-    A round that changes no label ends the loop (one count per round).
+    A round that changes no label ends the loop (one count per round). The joins are
+    merge joins: broadcasts would send a part of the labels to the driver in every round.
     """
     edges = _stored(edges)
     labels = _stored(nodes.select("customer_id", F.col("customer_id").alias("label")))
     while True:
-        key_min = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = edges.join(key_min, "key").groupBy("customer_id").agg(F.min("key_label").alias("via"))
-        stepped = labels.join(via_keys, "customer_id", "left").select(
+        key_min = edges.join(labels.hint("merge"), "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
+        via_keys = edges.join(key_min.hint("merge"), "key").groupBy("customer_id").agg(F.min("key_label").alias("via"))
+        stepped = labels.join(via_keys.hint("merge"), "customer_id", "left").select(
             "customer_id", F.least("label", F.coalesce("via", "label")).alias("label")
         )
         parent = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("grand"))
-        jumped = _stored(stepped.join(parent, "label", "left").select(
+        jumped = _stored(stepped.join(parent.hint("merge"), "label", "left").select(
             "customer_id", F.least("label", F.coalesce("grand", "label")).alias("label")
         ))
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
+        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "customer_id").where(
             F.col("label") != F.col("old")
         ).count()
         labels = jumped
@@ -104,6 +105,6 @@ def customer_clusters(customer_rows: DataFrame) -> DataFrame:
     nodes = customer_rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     labels = connected_components(nodes, link_edges(customer_rows))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(sizes.hint("merge"), "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"
     )

@@ -86,3 +86,12 @@ def test_dependencies_store_no_copy_of_the_rows(spark):
     found = dependencies.determined_columns(spark.range(2000).selectExpr("id", "id % 7 AS day", "id % 7 + 1 AS next"), most=1)
     assert as_set(found) == {(("id",), "day", 0), (("id",), "next", 0), (("day",), "next", 7), (("next",), "day", 7)}
     assert stored() == before
+
+
+def test_clusters_send_no_labels_to_the_driver(spark):
+    # Made-up customers; ten each share an email.
+    rows = spark.range(300).selectExpr("string(id) AS customer_id", "string(id div 10) AS email", "string(null) AS phone")
+    found = identity.customer_clusters(rows)
+    assert found.select("cluster_id", "cluster_size").distinct().count() == 30
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
