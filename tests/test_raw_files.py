@@ -10,7 +10,7 @@ from salesmart.plans import pipeline
 from salesmart.session import scratch_dir
 from salesmart.sinks.tables import TableStore
 from salesmart.sources import schemas
-from salesmart.sources.raw_files import read_csv_by_header
+from salesmart.sources.raw_files import READERS, read_csv_by_header, read_json_documents
 from test_sources import build_workbook, local
 
 
@@ -62,6 +62,22 @@ def test_all_layers_from_raw_files(spark, raw):
     assert [os.path.basename(r.source_file) for r in rejected] == ["cut.json"]
 
 
+def test_a_json_document_is_parsed_once_for_its_rows(spark, raw):
+    rows, rejected = read_json_documents(spark, f"{raw}/orders", schemas.ORDER_ROWS)
+    for part in (rows, rejected):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert rows.count() == 2 and rejected.count() == 1
+
+
+def test_workbooks_are_read_once_for_rows_and_rejected_files(spark, raw, monkeypatch):
+    calls, read = [], READERS["xlsx"]
+    monkeypatch.setitem(READERS, "xlsx", lambda *args, **named: calls.append(1) or read(*args, **named))
+    sources = {"orders": f"{raw}/orders", "products": f"{raw}/products", "customers": f"{raw}/customers",
+               "orders_format": "json_documents", "products_format": "csv", "customers_format": "xlsx"}
+    config = PipelineConfig.from_dict({"sources": sources, "warehouse": scratch_dir(spark, "warehouse")})
+    assert pipeline.run_bronze(spark, config).count() == 3 and calls == [1]
+
+
 def test_files_with_new_and_missing_columns(spark, raw):
     order = {"Order ID": "ORD-3", "Row ID": 3, "Customer ID": "007", "Product ID": "P-3", "Order Date": "2/2/2021"}
     for name, new in {"c": {"Packs": 2, "Gift": True, "Code": 7, "Year": 1}, "d": {"Packs": 1.5, "Gift": None, "Code": "x1"}}.items():
