@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from salesmart.llm.flat_text import SMALL_BLOCK, blocks, mix, span_hashes
 from salesmart.llm.tables import components, keep_keys, sized, stored
@@ -209,11 +210,13 @@ def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
     classes = equal.select(F.col("class").alias("key")).distinct()
     prefixes = stored(_set_table(keep_keys(docs, classes, "key"), words, prefix), "shingle-prefixes")
     tokens = prefixes.select(F.col("key"), "n", F.posexplode("tokens").alias("i", "token"))
-    several = stored(tokens.groupBy("token").count().where("count > 1").select("token"), "shingle-tokens")
-    shared = stored(keep_keys(tokens, several, "token"), "shingle-postings")
-    # The best-placed member of a shingle's list has the fewest rarer shingles of its own.
-    hubs = stored(shared.groupBy("token").agg(F.min(F.struct(F.col("i") / F.col("n"), "n", "i", "key")).alias("hub"))
-                  .select("token", F.col("hub.key").alias("hub"), F.col("hub.n").alias("m"), F.col("hub.i").alias("j")), "shingle-hubs")
+    # One shuffle finds the shingles of several documents, and the best-placed member of each one's list:
+    # it has the fewest rarer shingles of its own.
+    list_of = Window.partitionBy("token")
+    best = F.min(F.struct(F.col("i") / F.col("n"), "n", "i", "key")).over(list_of).alias("best")
+    # Dealt out first, as the window would otherwise shuffle the structs with the rows.
+    shared = stored(tokens.repartition("token").select("token", "key", "n", "i", F.count(F.lit(1)).over(list_of).alias("members"), best).where("members > 1")
+                    .select("token", "key", "n", "i", F.col("best.key").alias("hub"), F.col("best.n").alias("m"), F.col("best.i").alias("j")), "shingle-postings")
 
     enough = lambda overlap: (p + q) * overlap >= p * (F.col("n") + F.col("m"))
     fits = (q * F.least("n", "m") >= p * F.greatest("n", "m")) & enough(F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")))
@@ -234,7 +237,7 @@ def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
         return both.select("a", "b", "x", "y").mapInArrow(_alike(words, p, q), f"a {kind}, b {kind}")
 
     # First pass: each document and the member that leads most of its shingles' lists.
-    led = (keep_keys(shared, hubs, "token", "inner").where(fits & (F.col("key") != F.col("hub"))).groupBy("key", "hub", "n", "m").agg(F.count(F.lit(1)).alias("lists"))
+    led = (shared.where(fits & (F.col("key") != F.col("hub"))).groupBy("key", "hub", "n", "m").agg(F.count(F.lit(1)).alias("lists"))
            .groupBy("key", "n").agg(F.max(F.struct("lists", "hub", "m")).alias("best")))
     links = stored(similar(led.select(F.col("key").alias("a"), F.col("best.hub").alias("b"), "n", F.col("best.m").alias("m"))), "shingle-links")
     labels = _leaders(links)
@@ -242,12 +245,12 @@ def shingle_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
     # Second pass: every pair of documents in different groups.
     named = (shared.select("token", "key", "n", "i").join(labels.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("label", F.coalesce("label", "key")))
-    named = stored(named, "shingle-named")
-    mixed = stored(named.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token"), "shingle-mixed")
-    left = keep_keys(named, mixed, "token")
-    right = left.select("token", F.col("key").alias("b"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("label").alias("other"))
-    open_pairs = left.join(right, "token").where((F.col("label") < F.col("other")) & fits)
-    links = links.union(similar(open_pairs.select(F.col("key").alias("a"), "b", "n", "m").distinct()))
+    ends = [end("label").over(list_of).alias(name) for end, name in ((F.min, "low"), (F.max, "high"))]
+    left = stored(named.select("*", *ends).where("low < high").drop("low", "high"), "shingle-mixed")
+    sides = {"a": "x.key", "b": "y.key", "n": "x.n", "m": "y.n", "i": "x.i", "j": "y.i"}
+    open_pairs = (left.alias("x").join(left.alias("y"), "token").where("x.label < y.label")
+                  .select(*[F.col(column).alias(name) for name, column in sides.items()]).where(fits))
+    links = links.union(similar(open_pairs.select("a", "b", "n", "m").distinct()))
 
     groups = components(links).withColumnsRenamed({"node": "class", "label": "least"})
     found = equal.join(groups, "class", "left").select("n", "a", "b", F.coalesce("least", "class").alias("component_id"))

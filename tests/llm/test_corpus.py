@@ -60,6 +60,13 @@ def test_shingle_groups_match_brute_force(docs):
     assert found == brute_groups(docs.select("doc_id", "text").collect())
 
 
+def test_shingles_are_shuffled_once(docs, monkeypatch):
+    plans, keep = [], shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, name))
+    shingle_join.shingle_groups(docs)
+    assert sum("Generate posexplode" in plan for plan in plans) == 1
+
+
 def test_documents_that_share_an_id_stay(spark):
     long = " ".join(f"word{i}" for i in range(60))
     rows = [(1, long), (1, "quite another text under the same id"), (2, long + " end"), (2, "a third text of its own"), (3, long), (3, long), (None, long)]
